@@ -1,0 +1,9 @@
+-- uses: busy_area_days
+-- Interquartile fences of seconds per parcel over busy area-days.
+WITH q AS (
+    SELECT count(*) AS n,
+           quantile_cont(deliveries_time / deliveries, 0.25) AS q1,
+           quantile_cont(deliveries_time / deliveries, 0.75) AS q3
+    FROM busy_area_days
+)
+SELECT CAST(n AS BIGINT) AS n, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q

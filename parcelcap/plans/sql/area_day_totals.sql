@@ -1,0 +1,8 @@
+-- uses: unrepeated_courier_days
+-- Parcels and seconds per local date and area over unrepeated training shifts.
+SELECT date, area, day,
+       CAST(sum(deliveries) AS BIGINT) AS deliveries,
+       CAST(sum(deliveries_time) AS BIGINT) AS deliveries_time
+FROM unrepeated_courier_days
+WHERE date IS NOT NULL AND area IS NOT NULL AND day IS NOT NULL
+GROUP BY date, area, day

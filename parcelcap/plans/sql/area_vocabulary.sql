@@ -1,0 +1,4 @@
+-- uses: area_day_totals
+-- Sorted distinct areas with 0-based codes.
+SELECT area, CAST(row_number() OVER (ORDER BY area) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT area FROM area_day_totals)

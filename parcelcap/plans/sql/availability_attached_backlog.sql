@@ -1,0 +1,4 @@
+-- uses: backlog_volume, availability_profile
+-- Backlog volumes with typical available seconds (0 when unknown).
+SELECT b.area, b.day, b.deliveries, coalesce(p.available_delivery_time, 0.0) AS available_delivery_time
+FROM backlog_volume b LEFT JOIN availability_profile p ON b.area = p.area AND b.day = p.day

@@ -1,0 +1,13 @@
+-- uses: availability_shifts
+-- Unrepeated availability shifts inside their area's interquartile fences.
+WITH u AS (
+    SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY date, user_id) AS n FROM availability_shifts)
+    WHERE n = 1 OR date IS NULL OR user_id IS NULL
+),
+f AS (
+    SELECT area, quantile_cont(available_delivery_time, 0.25) AS q1, quantile_cont(available_delivery_time, 0.75) AS q3
+    FROM u GROUP BY area
+)
+SELECT u.date, u.available_delivery_time, u.area, u.day, u.deliveries
+FROM u JOIN f ON u.area = f.area
+WHERE u.available_delivery_time BETWEEN f.q1 - 1.5 * (f.q3 - f.q1) AND f.q3 + 1.5 * (f.q3 - f.q1)

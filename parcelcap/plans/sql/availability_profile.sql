@@ -1,0 +1,3 @@
+-- uses: median_available_time
+-- Typical available seconds per area and weekday.
+SELECT area, day, available_delivery_time FROM median_available_time

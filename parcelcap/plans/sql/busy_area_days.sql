@@ -1,0 +1,3 @@
+-- uses: area_day_totals
+-- Area-days with more than 50 parcels.
+SELECT * FROM area_day_totals WHERE deliveries > 50

@@ -1,0 +1,9 @@
+-- uses: availability_profile, training_set
+-- Capacity of each profile row from its area's historical rate.
+WITH r AS (
+    SELECT area, sum(deliveries_time) / sum(deliveries) AS rate FROM training_set GROUP BY area
+)
+SELECT p.area, p.day, p.available_delivery_time, r.rate,
+       CASE WHEN r.rate IS NULL OR r.rate = 0 OR NOT isfinite(p.available_delivery_time / r.rate) THEN 0
+            ELSE CAST(floor(p.available_delivery_time / r.rate) AS BIGINT) END AS max_shipping
+FROM availability_profile p JOIN r ON p.area = r.area

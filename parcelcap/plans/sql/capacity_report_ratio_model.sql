@@ -1,0 +1,19 @@
+-- uses: backlog_volume, training_set, weekday_vocabulary, blue_covered_areas, availability_profile
+-- Capacity report with each area's historical seconds per parcel as the prediction.
+WITH r AS (
+    SELECT area, sum(deliveries_time) / sum(deliveries) AS rate FROM training_set GROUP BY area
+),
+rows AS (
+    SELECT b.area, b.day, b.deliveries, r.rate AS predicted_time_per_delivery,
+           coalesce(p.available_delivery_time, 0.0) AS available_delivery_time
+    FROM backlog_volume b
+    JOIN r ON b.area = r.area
+    LEFT JOIN availability_profile p ON b.area = p.area AND b.day = p.day
+    WHERE b.day IN (SELECT day FROM weekday_vocabulary)
+      AND b.area NOT IN (SELECT area FROM blue_covered_areas)
+)
+SELECT area, day, deliveries, predicted_time_per_delivery, available_delivery_time,
+       CASE WHEN predicted_time_per_delivery IS NULL OR predicted_time_per_delivery = 0
+                 OR NOT isfinite(available_delivery_time / predicted_time_per_delivery) THEN 0
+            ELSE CAST(floor(available_delivery_time / predicted_time_per_delivery) AS BIGINT) END AS max_shipping
+FROM rows

@@ -1,0 +1,7 @@
+-- uses: training_set, area_vocabulary, weekday_vocabulary
+-- Feature rows of the duration model.
+SELECT t.date, t.area, a.code AS area_code, w.code AS day_code, t.deliveries,
+       CAST(t.deliveries_time AS DOUBLE) AS label
+FROM training_set t
+JOIN area_vocabulary a ON t.area = a.area
+JOIN weekday_vocabulary w ON t.day = w.day

@@ -1,0 +1,5 @@
+-- uses: availability_outlier_filter
+-- Exact median available seconds per area and weekday.
+SELECT area, day, quantile_cont(CAST(available_delivery_time AS DOUBLE), 0.5) AS available_delivery_time,
+       CAST(count(*) AS BIGINT) AS n
+FROM availability_outlier_filter GROUP BY area, day

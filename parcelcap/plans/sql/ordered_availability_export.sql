@@ -1,0 +1,5 @@
+-- uses: availability_shifts
+-- Availability shifts with their export position.
+SELECT CAST(row_number() OVER (ORDER BY date, available_delivery_time, area, day, user_id) AS BIGINT) AS position,
+       date, available_delivery_time, area, day, user_id, deliveries
+FROM availability_shifts

@@ -1,0 +1,8 @@
+-- uses: shift_durations
+-- Shift groups passing the training rules or the size-only rules.
+SELECT date, area, user_id, color,
+       coalesce(deliveries >= 15 AND deliveries < 70 AND deliveries_time <= 1200 * group_rows
+                AND user_id IS NOT NULL AND user_id <> 464, false) AS training,
+       (deliveries >= 15 AND deliveries < 70) AS sizes_only
+FROM shift_durations
+WHERE (deliveries >= 15 AND deliveries < 70)

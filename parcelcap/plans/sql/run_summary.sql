@@ -1,0 +1,9 @@
+-- uses: training_shifts, daily_roster, availability_shifts, open_backlog, capacity_report_ratio_model
+-- Row counts of the run datasets and the report.
+SELECT dataset, CAST(rows AS BIGINT) AS rows, DATE '2024-06-03' AS run_date, 'monday' AS run_day FROM (
+    SELECT 'training_shifts' AS dataset, count(*) AS rows FROM training_shifts
+    UNION ALL SELECT 'daily_roster', count(*) FROM daily_roster
+    UNION ALL SELECT 'availability_shifts', count(*) FROM availability_shifts
+    UNION ALL SELECT 'open_backlog', count(*) FROM open_backlog
+    UNION ALL SELECT 'report', count(*) FROM capacity_report_ratio_model
+)

@@ -1,0 +1,4 @@
+-- uses: backlog_volume, area_vocabulary, weekday_vocabulary
+-- Backlog volumes of known areas and weekdays.
+SELECT * FROM backlog_volume
+WHERE area IN (SELECT area FROM area_vocabulary) AND day IN (SELECT day FROM weekday_vocabulary)

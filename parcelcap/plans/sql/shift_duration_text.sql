@@ -1,0 +1,12 @@
+-- uses: training_shifts
+-- Training shift durations as H:MM:SS text.
+WITH s AS (
+    SELECT date, area, user_id, color, deliveries_time AS a, CAST(trunc(time_per_delivery) AS BIGINT) AS b
+    FROM training_shifts
+)
+SELECT date, area, user_id, color,
+       CASE WHEN a < 0 THEN '-' ELSE '' END
+         || printf('%02d:%02d:%02d', abs(a) // 3600, (abs(a) % 3600) // 60, abs(a) % 60) AS deliveries_time_text,
+       CASE WHEN b < 0 THEN '-' ELSE '' END
+         || printf('%02d:%02d:%02d', abs(b) // 3600, (abs(b) % 3600) // 60, abs(b) % 60) AS per_delivery_text
+FROM s

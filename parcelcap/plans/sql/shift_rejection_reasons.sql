@@ -1,0 +1,24 @@
+-- uses: shift_durations
+-- First failing shift rule of each group.
+WITH guard AS (
+    SELECT date, user_id, count(DISTINCT area) AS n_areas
+    FROM shift_durations WHERE user_id IS NOT NULL GROUP BY date, user_id
+),
+staged AS (
+    SELECT g.date, g.area, g.user_id, g.color,
+           CASE
+               WHEN g.user_id IS NULL THEN 'no_courier'
+               WHEN u.n_areas <> 1 THEN 'multi_area'
+               WHEN g.deliveries < 15 THEN 'too_few'
+               WHEN g.deliveries >= 70 THEN 'too_many'
+               WHEN g.deliveries_time > 1200 * g.group_rows THEN 'too_slow'
+               WHEN g.user_id = 464 THEN 'excluded_courier'
+           END AS reason
+    FROM shift_durations g
+    LEFT JOIN guard u ON g.date = u.date AND g.user_id = u.user_id
+)
+SELECT date, area, user_id, color,
+       CASE WHEN reason IS NOT NULL THEN reason
+            WHEN count(*) FILTER (WHERE reason IS NULL) OVER (PARTITION BY date, user_id) > 1 THEN 'repeated_day'
+            ELSE 'kept' END AS reason
+FROM staged

@@ -1,0 +1,8 @@
+-- uses: shift_durations
+-- Shift groups whose courier day has exactly one distinct area.
+SELECT g.*
+FROM shift_durations g
+JOIN (SELECT date, user_id, count(DISTINCT area) AS n_areas
+      FROM shift_durations GROUP BY date, user_id) u
+  ON g.date = u.date AND g.user_id = u.user_id
+WHERE u.n_areas = 1

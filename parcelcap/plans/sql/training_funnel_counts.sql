@@ -1,0 +1,19 @@
+-- uses: delivery_facts, shift_durations, single_area_courier_days, training_shifts, unrepeated_courier_days, area_day_totals, busy_area_days, training_outlier_cascade
+-- Row counts of each stage from raw facts to the training set.
+SELECT 'facts' AS stage, CAST(count(*) AS BIGINT) AS row_count FROM delivery_facts
+UNION ALL
+SELECT 'item_filters', count(*) FROM delivery_facts
+WHERE timestamp_outfordelivery IS NOT NULL AND timestamp_delivery_complete IS NOT NULL
+  AND timestamp_delivery_incomplete IS NULL AND allowed = 1 AND code IS NOT NULL AND code <> '취소'
+  AND CAST(timestamp_outfordelivery + INTERVAL 9 HOUR AS TIME) BETWEEN TIME '17:00:00' AND TIME '20:00:00'
+  AND (CAST(timestamp_delivery_complete + INTERVAL 9 HOUR AS TIME) BETWEEN TIME '17:00:00' AND TIME '23:59:59'
+       OR CAST(timestamp_delivery_complete + INTERVAL 9 HOUR AS TIME) < TIME '03:00:00')
+  AND CAST(timestamp_outfordelivery + INTERVAL 9 HOUR AS DATE) BETWEEN DATE '2024-03-05' AND DATE '2024-06-03'
+UNION ALL SELECT 'shift_groups', count(*) FROM shift_durations
+UNION ALL SELECT 'single_area', count(*) FROM single_area_courier_days
+UNION ALL SELECT 'training_shifts', count(*) FROM training_shifts
+UNION ALL SELECT 'unrepeated', count(*) FROM unrepeated_courier_days
+UNION ALL SELECT 'area_days', count(*) FROM area_day_totals
+UNION ALL SELECT 'volume_floor', count(*) FROM busy_area_days
+UNION ALL SELECT 'rate_iqr', count(*) FROM training_outlier_cascade
+UNION ALL SELECT 'training_set', count(*) FROM training_outlier_cascade WHERE passes_kept = 2

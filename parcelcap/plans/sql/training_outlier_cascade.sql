@@ -1,0 +1,18 @@
+-- uses: busy_area_days
+-- Two global outlier passes over busy area-days.
+WITH f1 AS (
+    SELECT quantile_cont(deliveries_time / deliveries, 0.25) AS q1,
+           quantile_cont(deliveries_time / deliveries, 0.75) AS q3
+    FROM busy_area_days
+),
+p1 AS (
+    SELECT b.* FROM busy_area_days b, f1
+    WHERE b.deliveries_time / b.deliveries BETWEEN f1.q1 - 1.5 * (f1.q3 - f1.q1) AND f1.q3 + 1.5 * (f1.q3 - f1.q1)
+),
+f2 AS (
+    SELECT quantile_cont(deliveries_time, 0.25) AS q1, quantile_cont(deliveries_time, 0.75) AS q3 FROM p1
+)
+SELECT p1.date, p1.area, p1.day, p1.deliveries, p1.deliveries_time,
+       CASE WHEN p1.deliveries_time BETWEEN f2.q1 - 1.5 * (f2.q3 - f2.q1) AND f2.q3 + 1.5 * (f2.q3 - f2.q1)
+            THEN 2 ELSE 1 END AS passes_kept
+FROM p1, f2

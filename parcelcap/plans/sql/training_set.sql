@@ -1,0 +1,3 @@
+-- uses: training_outlier_cascade
+-- Area-days surviving both outlier passes.
+SELECT date, area, day, deliveries, deliveries_time FROM training_outlier_cascade WHERE passes_kept = 2

@@ -1,0 +1,5 @@
+-- uses: training_shifts
+-- Training shifts whose (date, user_id) occurs once.
+SELECT date, area, user_id, color, day, deliveries, deliveries_time, time_per_delivery
+FROM (SELECT *, count(*) OVER (PARTITION BY date, user_id) AS n FROM training_shifts)
+WHERE n = 1 OR date IS NULL OR user_id IS NULL

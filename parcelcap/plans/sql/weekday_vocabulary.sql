@@ -1,0 +1,4 @@
+-- uses: area_day_totals
+-- Sorted distinct weekdays with 0-based codes.
+SELECT day, CAST(row_number() OVER (ORDER BY day) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT day FROM area_day_totals)
