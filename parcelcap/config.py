@@ -46,7 +46,7 @@ REFERENCE_BOOSTING = BoostingParams()
 
 # Faster preset for interactive and scheduled runs on one machine: a larger
 # step reaches the holdout optimum in far fewer rounds. Same stopping rule.
-FAST_BOOSTING = BoostingParams(step_size=0.3, chunk_rounds=160)
+FAST_BOOSTING = BoostingParams(step_size=0.3, chunk_rounds=128)
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,9 @@ class RunConfig:
     # Look-back of the shift jobs: local departure dates from the UTC date of
     # as_of minus this many days, up to that date (91 dates).
     lookback_days: int = 90
+    # Explicit local departure dates (first, last) replacing the look-back,
+    # for jobs that process chosen days of history.
+    departure_dates: tuple[dt.date, dt.date] | None = None
 
     # Local clock windows, in microseconds since local midnight; inclusive.
     training_departure_window: tuple[int, int] = (clock_micros(17), clock_micros(20))
@@ -99,6 +102,9 @@ class RunConfig:
     def with_as_of(self, as_of: dt.datetime) -> "RunConfig":
         return dataclasses.replace(self, as_of=as_of)
 
+    def for_departure_dates(self, first: dt.date, last: dt.date) -> "RunConfig":
+        return dataclasses.replace(self, departure_dates=(first, last))
+
     @property
     def calendar(self) -> "RunCalendar":
         return RunCalendar(self)
@@ -161,6 +167,8 @@ class RunCalendar:
 
     @property
     def lookback_bounds_utc(self) -> tuple[dt.datetime, dt.datetime]:
+        if self.config.departure_dates is not None:
+            return self.local_date_bounds_utc(*self.config.departure_dates)
         return self.local_date_bounds_utc(self.lookback_first, self.lookback_last)
 
     @property

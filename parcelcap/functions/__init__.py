@@ -139,3 +139,10 @@ def available_seconds(last_out_local: ColumnOrName, first_done_local: ColumnOrNa
     return floor_at_zero(
         F.lit(SECONDS_PER_DAY) - clock_seconds(lo) - seconds_between(lo, _col(first_done_local))
     )
+
+
+def utc_instant(ts: ColumnOrName) -> Column:
+    """A naive UTC timestamp as an instant (``timestamp``), independent of
+    the session time zone; streaming watermarks need instants."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(ts)))

@@ -9,6 +9,8 @@ composable operators they call live in :mod:`parcelcap.plans`,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcap.config import DEFAULT_CONFIG, RunConfig
@@ -16,7 +18,12 @@ from parcelcap.ml import duration_model as DM
 from parcelcap.plans import availability, capacity, demand, facts, monitoring, shifts, training
 from parcelcap.plans.run import DailyRun, dataset_preview as _dataset_preview, run_summary as _run_summary
 from parcelcap.operators.ranking import positioned
+from parcelcap.plans import history
+from parcelcap.session import checkpointed, job_folder
+from parcelcap.sources import validation
+from parcelcap.sources.report import write_report
 from parcelcap.sources.tables import load_tables
+from parcelcap.streaming import timetable as streaming
 
 Config = RunConfig
 
@@ -357,3 +364,72 @@ def run_summary(spark: SparkSession, source: str, config: Config = DEFAULT_CONFI
 def dataset_preview(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Row count, columns and first rows of each run dataset."""
     return _dataset_preview(daily(spark, source, config))
+
+
+# Sinks, incremental runs and streams --------------------------------------
+
+def publish_capacity_report(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the rate-based capacity report as a table and read it back."""
+    path = job_folder(spark, "capacity_report", source)
+    return write_report(daily(spark, source, config).ratio_report, path)
+
+
+def daily_capacity_run(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The nightly job end to end: fit the model, score the backlog, publish
+    the report and record the run summary. Returns the report."""
+    run = daily(spark, source, config)
+    report = checkpointed(run.report)
+    write_report(report, job_folder(spark, "daily_capacity_report", source))
+    summary = _run_summary(run, report)
+    summary.coalesce(1).write.mode("overwrite").parquet(job_folder(spark, "daily_capacity_summary", source))
+    return report
+
+
+def source_ingest_validation(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Failing rows of each key and format check per source table."""
+    tables = load_tables(spark, source)
+    return validation.source_ingest_validation(spark, tables, job_folder(spark, "ingest_quarantine", source))
+
+
+def timetable_dedup_quarantine(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """One timetable row per item; extra copies go to quarantine."""
+    tables = load_tables(spark, source)
+    return validation.timetable_dedup_quarantine(
+        tables["item_timetable"], job_folder(spark, "timetable_quarantine", source)
+    )
+
+
+def shift_history_upsert(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Dated training-shift history merged up to the day before the run."""
+    through = config.calendar.local_today - dt.timedelta(days=1)
+    return history.shift_history_upsert(
+        spark, load_tables(spark, source), job_folder(spark, "shift_history", source), through, config
+    )
+
+
+def availability_profile_backfill(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Availability profiles replayed for the last 28 nightly runs."""
+    last = config.as_of.date()
+    first = last - dt.timedelta(days=27)
+    return history.availability_profile_backfill(
+        spark, load_tables(spark, source), job_folder(spark, "availability_backfill", source), first, last, config
+    )
+
+
+def _stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    base = job_folder(spark, job, source)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def open_backlog_stream(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Open parcel counts per area kept current from the arriving timetable."""
+    output, checkpoint = _stream_folders(spark, "open_backlog_stream", source)
+    stream = streaming.timetable_stream(spark, source, "item_timetable*")
+    return streaming.open_backlog_stream(spark, stream, load_tables(spark, source), config, output, checkpoint)
+
+
+def shift_durations_stream(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Shift group totals kept current from the arriving timetable."""
+    output, checkpoint = _stream_folders(spark, "shift_durations_stream", source)
+    stream = streaming.timetable_stream(spark, source, "item_timetable*")
+    return streaming.shift_durations_stream(spark, stream, load_tables(spark, source), config, output, checkpoint)
