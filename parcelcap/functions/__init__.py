@@ -44,16 +44,23 @@ def midnight(ts: ColumnOrName) -> Column:
     return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
+def _elapsed_seconds(start: Column, end: Column) -> Column:
+    """``end - start`` of two naive timestamps as a day-time interval in
+    seconds. Subtracting ``timestamp_ntz`` values is wall-clock arithmetic,
+    so no session time zone takes part."""
+    return (end - start).cast("interval second")
+
+
 def clock_micros(ts: ColumnOrName) -> Column:
     """Microseconds since midnight of a naive timestamp (its time of day)."""
     c = _col(ts)
-    return F.timestamp_diff("MICROSECOND", midnight(c), c)
+    return (_elapsed_seconds(midnight(c), c).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def clock_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since midnight of a naive timestamp; fractions dropped."""
     c = _col(ts)
-    return F.timestamp_diff("SECOND", midnight(c), c)
+    return _elapsed_seconds(midnight(c), c).cast("long")
 
 
 def weekday_name(ts_or_date: ColumnOrName) -> Column:
@@ -63,7 +70,7 @@ def weekday_name(ts_or_date: ColumnOrName) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole elapsed seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return _elapsed_seconds(_col(start), _col(end)).cast("long")
 
 
 def clock_text(seconds: ColumnOrName) -> Column:
@@ -145,4 +152,5 @@ def utc_instant(ts: ColumnOrName) -> Column:
     """A naive UTC timestamp as an instant (``timestamp``), independent of
     the session time zone; streaming watermarks need instants."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(ts)))
+    micros = (_elapsed_seconds(epoch, _col(ts)).cast("decimal(20,6)") * 1_000_000).cast("long")
+    return F.timestamp_micros(micros)

@@ -1,10 +1,11 @@
 """Exact, reproducible row selection without a single-task sort.
 
-Rows are ordered by a seeded hash of their key columns. The hash also picks
-one of ``buckets`` buckets, so the order is (bucket, hash, keys); each
-bucket is ranked on its own, and per-bucket row counts (one small row per
-bucket) give every bucket's offset. The result depends only on the rows and
-the seed, never on partitioning or input order.
+Rows are ordered by a seeded hash of their key columns (ties broken by the
+keys). The top bits of the hash pick one of ``buckets`` buckets, so bucket
+order agrees with hash order; each bucket is ranked on its own, and
+per-bucket row counts (one small row per bucket) give every bucket's
+offset. The result depends only on the rows and the seed, never on
+partitioning, input order or the number of buckets.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ def seeded_hash(keys: Sequence[str], seed: int) -> Column:
 def hash_ranked(df: DataFrame, keys: Sequence[str], seed: int, buckets: int = 64) -> DataFrame:
     """Add ``_rank`` (1-based position in the seeded hash order) and
     ``_total`` (row count) to every row."""
+    bits = max(0, (buckets - 1).bit_length())
     h = seeded_hash(keys, seed)
-    hashed = df.withColumn("_hash", h).withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(buckets)))
+    # Flipping the sign bit turns signed order into unsigned order, so the
+    # top bits rise with the hash.
+    unsigned = F.col("_hash").bitwiseXOR(F.lit(-(2**63)))
+    bucket = F.shiftrightunsigned(unsigned, 64 - bits) if bits else F.lit(0)
+    hashed = df.withColumn("_hash", h).withColumn("_bucket", bucket)
     counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the prefix sum runs over at most `buckets` rows.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
