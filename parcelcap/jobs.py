@@ -10,6 +10,7 @@ composable operators they call live in :mod:`parcelcap.plans`,
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,28 @@ from parcelcap.streaming import timetable as streaming
 Config = RunConfig
 
 
+def _source_version(source: str) -> tuple | None:
+    """Modification times and sizes of the source files under a local
+    folder; None where the folder cannot be listed locally."""
+    if "://" in source and not source.startswith("file:"):
+        return None
+    folder = source.removeprefix("file:")
+    try:
+        names = sorted(os.listdir(folder))
+    except OSError:
+        return None
+    version = []
+    for name in names:
+        st = os.stat(os.path.join(folder, name))
+        version.append((name, st.st_mtime_ns, st.st_size))
+    return tuple(version)
+
+
 def daily(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DailyRun:
     """All datasets of one nightly run over the tables under ``source``."""
-    return DailyRun(load_tables(spark, source), config)
+    version = _source_version(source)
+    key = None if version is None else (spark.sparkContext.applicationId, os.path.abspath(source), config, version)
+    return DailyRun(load_tables(spark, source), config, key)
 
 
 # Shift datasets -------------------------------------------------------------

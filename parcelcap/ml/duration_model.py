@@ -121,7 +121,9 @@ def fit_boosted(train: DataFrame, holdout: DataFrame, params: BoostingParams):
         best, stop = patience_stop(rmse, params.patience)
         if stop is not None or rounds >= params.max_rounds:
             break
-        rounds = min(params.max_rounds, rounds * 2)
+        # Deterministic boosting repeats the first rounds, so the next block
+        # only has to reach past the best round by the patience.
+        rounds = min(params.max_rounds, max(rounds + params.chunk_rounds, best + params.patience + 1))
     run = stop if stop is not None else rounds
     if best != rounds:
         model = _boosting(params, best).fit(train)
@@ -133,7 +135,11 @@ def prepare(training_set: DataFrame, area_vocab: DataFrame, day_vocab: DataFrame
     rows = split_training_rows(training_set, config)
     enc = encode(encode(rows, area_vocab, "area", "area_code"), day_vocab, "day", "day_code")
     enc = enc.withColumn("label", F.col("deliveries_time").cast("double"))
-    return checkpointed(assemble(enc).coalesce(max(1, enc.sparkSession.sparkContext.defaultParallelism)))
+    saved = checkpointed(assemble(enc))
+    # Area-day rows are few; one partition per ~20,000 rows keeps every
+    # boosting round to a handful of small tasks.
+    parts = max(1, min(enc.sparkSession.sparkContext.defaultParallelism, saved.count() // 20_000 + 1))
+    return saved.coalesce(parts)
 
 
 def fit_duration_model(

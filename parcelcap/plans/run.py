@@ -21,12 +21,23 @@ from parcelcap.sources.tables import Tables
 RUN_DATASETS = ("training_shifts", "daily_roster", "availability_shifts", "open_backlog", "report")
 
 
+# Fitted models of this process, by run identity (see ``DailyRun.fit_key``).
+_FITTED: dict[tuple, tuple[DM.DurationModel, DataFrame]] = {}
+
+
 class DailyRun:
-    """All datasets of the run at ``config.as_of`` over ``tables``."""
+    """All datasets of the run at ``config.as_of`` over ``tables``.
+
+    ``fit_key`` identifies the run's inputs (session, source and their
+    versions, configuration). Runs with the same key share one model fit,
+    so the jobs that report on one nightly model (forecast, metrics, curve,
+    grid, report) do not each repeat the boosting rounds.
+    """
 
-    def __init__(self, tables: Tables, config: RunConfig):
+    def __init__(self, tables: Tables, config: RunConfig, fit_key: tuple | None = None):
         self.tables = tables
         self.config = config
+        self.fit_key = fit_key
 
     @property
     def spark(self):
@@ -72,9 +83,14 @@ class DailyRun:
 
     @cached_property
     def fitted(self) -> tuple[DM.DurationModel, DataFrame]:
-        return DM.fit_duration_model(
+        if self.fit_key is not None and self.fit_key in _FITTED:
+            return _FITTED[self.fit_key]
+        result = DM.fit_duration_model(
             self.training_set, self.area_vocabulary, self.weekday_vocabulary, self.config, "boosted"
         )
+        if self.fit_key is not None:
+            _FITTED[self.fit_key] = result
+        return result
 
     @property
     def model(self) -> DM.DurationModel:
@@ -164,7 +180,7 @@ def dataset_preview(run: DailyRun, report: DataFrame | None = None, n: int = 20)
         top = (shown.orderBy(*order) if order else shown).limit(n)
         # The top rows sit in one partition in order; their position keeps it.
         positioned = top.select(
-            F.monotonically_increasing_id().alias("_pos"), F.to_json(F.struct(*visible)).alias("_js")
+            F.monotonically_increasing_id().alias("_pos"), F.to_json(F.struct(*visible), {"ignoreNullFields": "false"}).alias("_js")
         )
         sample = positioned.agg(F.collect_list(F.struct("_pos", "_js")).alias("_s")).select(F.lit(name).alias("dataset"), F.transform(F.array_sort("_s"), lambda s: s["_js"]).alias("sample"))
         count = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
