@@ -46,7 +46,7 @@ REFERENCE_BOOSTING = BoostingParams()
 
 # Faster preset for interactive and scheduled runs on one machine: a larger
 # step reaches the holdout optimum in far fewer rounds. Same stopping rule.
-FAST_BOOSTING = BoostingParams(step_size=0.3, chunk_rounds=128)
+FAST_BOOSTING = BoostingParams(step_size=0.3, chunk_rounds=112)
 
 
 @dataclass(frozen=True)

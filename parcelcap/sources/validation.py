@@ -3,7 +3,8 @@
 Every table is read with its declared schema (a type mismatch fails the
 read). Each check selects the failing rows of one table; they are written,
 labelled with the check, to ``<quarantine>/<table>`` partitioned by check,
-and the counts are read back from that table. A failing row carries a
+and the counts are read back from that table. Checks on one column carry
+its name, as ``bad_json:shop_order.metadata``. A failing row carries a
 ``copies`` count: 1, except for exact repeats, where one row stands for all
 its extra copies, so repeated rows are found with one partial aggregation
 instead of a sort of the whole table.
@@ -35,8 +36,7 @@ REFERENCES = {
 
 def check_names(table: str) -> list[str]:
     names = ["null_key", "repeated_key", "exact_repeat"]
-    if table in JSON_COLUMNS:
-        names.append("bad_json")
+    names += [f"bad_json:{table}.{c}" for c in JSON_COLUMNS.get(table, ())]
     names += [f"dangling_ref:{t}.{c}" for (t, c) in REFERENCES if t == table]
     return names
 
@@ -58,7 +58,7 @@ def failing_rows(tables: Tables, table: str) -> DataFrame:
     parts.append(label(copies, "exact_repeat", (F.col("_n") - 1).cast("long")))
     for c in JSON_COLUMNS.get(table, ()):
         bad = F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()
-        parts.append(label(df.filter(bad), "bad_json"))
+        parts.append(label(df.filter(bad), f"bad_json:{table}.{c}"))
     for (t, c), (ref_table, ref_key) in REFERENCES.items():
         if t != table:
             continue

@@ -75,7 +75,7 @@ def test_ingest_checks_match_brute_force(spark):
         assert rows.loc["repeated_key", "failing_rows"] == rep
         assert rows.loc["exact_repeat", "failing_rows"] == exact
     bad = con.execute("SELECT count(*) FROM shop_order WHERE metadata IS NOT NULL AND NOT json_valid(metadata)").fetchone()[0]
-    assert got[(got.table_name == "shop_order") & (got.check_name == "bad_json")].failing_rows.iloc[0] == bad
+    assert got[(got.table_name == "shop_order") & (got.check_name == "bad_json:shop_order.metadata")].failing_rows.iloc[0] == bad
     dangling = con.execute(
         "SELECT count(*) FROM shipping_item WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_order)"
     ).fetchone()[0]
