@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelcap.config import RunConfig
 from parcelcap.ml import duration_model as DM
 from parcelcap.plans import availability, capacity, demand, shifts, training
+from parcelcap.session import checkpointed
 from parcelcap.sources.tables import Tables
 
 RUN_DATASETS = ("training_shifts", "daily_roster", "availability_shifts", "open_backlog", "report")
@@ -63,7 +64,9 @@ class DailyRun:
     # Training side.
     @cached_property
     def area_day_totals(self) -> DataFrame:
-        return training.area_day_totals(self.training_shifts)
+        """Saved once: the training set, both vocabularies and the rates all
+        read it, and it has at most one row per area and local date."""
+        return checkpointed(training.area_day_totals(self.training_shifts))
 
     @cached_property
     def training_set(self) -> DataFrame:
@@ -99,7 +102,9 @@ class DailyRun:
     # Availability side.
     @cached_property
     def availability_profile(self) -> DataFrame:
-        return availability.availability_profile(self.availability_shifts, self.config)
+        """The per-area fences and the medians both read the availability
+        shifts (one row per courier day), so they are saved once first."""
+        return availability.availability_profile(checkpointed(self.availability_shifts), self.config)
 
     # Scoring side.
     @cached_property

@@ -34,7 +34,7 @@ def shift_durations(tables: Tables, config: RunConfig) -> DataFrame:
     from the earliest departure to the latest completion (truncated, may be
     negative) and seconds per row. Null keys form groups."""
     off = config.utc_offset_hours
-    items = FX.sectored_items(tables, config, FX.training_item_rule(config))
+    items = FX.shift_facts(tables, config).filter(FX.training_item_rule(config))
     per_container = (
         items.withColumn("date", X.local_date(FX.DEPARTURE, off))
         .groupBy("date", "area", "shipping_container_id")
@@ -105,7 +105,7 @@ def shift_availability(tables: Tables, config: RunConfig) -> DataFrame:
     local departure, earliest local completion, rows and available seconds
     until local midnight."""
     off = config.utc_offset_hours
-    items = FX.sectored_items(tables, config, FX.availability_item_rule(config))
+    items = FX.shift_facts(tables, config).filter(FX.availability_item_rule(config))
     box_local = X.to_local(FX.BOX_ASSIGNED, off)
     per_container = (
         items.withColumn("date", X.local_date(FX.DEPARTURE, off))
