@@ -4,10 +4,10 @@ Every table is read with its declared schema (a type mismatch fails the
 read). Each check selects the failing rows of one table; they are written,
 labelled with the check, to ``<quarantine>/<table>`` partitioned by check,
 and the counts are read back from that table. Checks on one column carry
-its name, as ``bad_json:shop_order.metadata``. A failing row carries a
-``copies`` count: 1, except for exact repeats, where one row stands for all
-its extra copies, so repeated rows are found with one partial aggregation
-instead of a sort of the whole table.
+its name, as ``bad_json:shop_order.metadata``. A quarantined row is a
+distinct row with ``copies``, the number of failing rows it stands for
+(for exact repeats, its extra copies), so each table is shuffled once as
+distinct rows instead of once per check.
 """
 
 from __future__ import annotations
@@ -42,57 +42,66 @@ def check_names(table: str) -> list[str]:
 
 
 def failing_rows(tables: Tables, table: str) -> DataFrame:
-    """All failing rows of ``table`` with ``check_name`` and ``copies``."""
+    """All failing rows of ``table`` with ``check_name`` and ``copies``.
+
+    The table is aggregated once by all its columns (partial aggregation
+    per task, so copies collapse before the shuffle); every check then runs
+    on these distinct rows, each standing for ``_n`` copies. Key totals come
+    from a second, smaller aggregation joined back on the key.
+    """
     df = tables[table]
     cols = df.columns
     key = cols[0]
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    totals = distinct.groupBy(key).agg(F.sum("_n").alias("_key_rows")).withColumnRenamed(key, "_key")
+    rows = distinct.join(totals, distinct[key].eqNullSafe(totals["_key"]), "left").drop("_key")
     parts: list[DataFrame] = []
 
-    def label(frame: DataFrame, check: str, copies=F.lit(1).cast("long")) -> DataFrame:
-        return frame.select(*cols, F.lit(check).alias("check_name"), copies.alias("copies"))
+    def label(frame: DataFrame, check: str, copies) -> DataFrame:
+        return frame.select(*cols, F.lit(check).alias("check_name"), copies.cast("long").alias("copies"))
 
-    parts.append(label(df.filter(F.col(key).isNull()), "null_key"))
-    repeated = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1).select(key)
-    parts.append(label(df.join(repeated, key, "left_semi"), "repeated_key"))
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    parts.append(label(copies, "exact_repeat", (F.col("_n") - 1).cast("long")))
+    n = F.col("_n")
+    parts.append(label(rows.filter(F.col(key).isNull()), "null_key", n))
+    parts.append(label(rows.filter(F.col(key).isNotNull() & (F.col("_key_rows") > 1)), "repeated_key", n))
+    parts.append(label(rows.filter(n > 1), "exact_repeat", n - 1))
     for c in JSON_COLUMNS.get(table, ()):
         bad = F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()
-        parts.append(label(df.filter(bad), f"bad_json:{table}.{c}"))
+        parts.append(label(rows.filter(bad), f"bad_json:{table}.{c}", n))
     for (t, c), (ref_table, ref_key) in REFERENCES.items():
         if t != table:
             continue
         keys = tables[ref_table].select(F.col(ref_key).alias(c)).distinct()
         if ref_table in ("location_sector", "shop"):
             keys = checked_broadcast(keys)
-        dangling = df.filter(F.col(c).isNotNull()).join(keys, c, "left_anti")
-        parts.append(label(dangling, f"dangling_ref:{t}.{c}"))
+        dangling = rows.filter(F.col(c).isNotNull()).join(keys, c, "left_anti")
+        parts.append(label(dangling, f"dangling_ref:{t}.{c}", n))
     return reduce(DataFrame.unionByName, parts)
 
 
 def source_ingest_validation(spark: SparkSession, tables: Tables, quarantine: str) -> DataFrame:
     """Per table and check: failing rows and rows read. Failing rows are
-    written to ``<quarantine>/<table>/check_name=<check>/``."""
-    results = []
+    written to ``<quarantine>/<table>/check_name=<check>/``.
+
+    Each table costs one write of its failing rows and one row count; the
+    per-check totals (a few numbers per table) are then read back from the
+    quarantine.
+    """
+    result = []
     for table in SOURCE_SCHEMAS:
         path = f"{quarantine.rstrip('/')}/{table}"
-        # The write is the one computation of the failing rows; counts are
-        # read back from the written quarantine.
         failing = failing_rows(tables, table)
         failing.write.mode("overwrite").partitionBy("check_name").parquet(path)
         # Read with the known schema: a table with no failing rows has no files.
         written = spark.read.schema(failing.schema).parquet(path)
-        counts = written.groupBy("check_name").agg(F.sum("copies").alias("failing_rows"))
-        names = spark.createDataFrame([(n,) for n in check_names(table)], "check_name STRING")
-        rows_read = tables[table].agg(F.count(F.lit(1)).alias("rows_read"))
-        per_check = names.join(counts, "check_name", "left").select(
-            F.lit(table).alias("table_name"),
-            "check_name",
-            F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long").alias("failing_rows"),
-        )
-        results.append(per_check.join(rows_read.withColumn("table_name", F.lit(table)), "table_name"))
-    out = reduce(DataFrame.unionByName, results)
-    return out.select("table_name", "check_name", "failing_rows", F.col("rows_read").cast("long").alias("rows_read"))
+        counts = {
+            r["check_name"]: int(r["failing_rows"])
+            for r in written.groupBy("check_name").agg(F.sum("copies").alias("failing_rows")).collect()
+        }
+        rows_read = tables[table].count()
+        result += [(table, name, counts.get(name, 0), rows_read) for name in check_names(table)]
+    return spark.createDataFrame(
+        result, "table_name STRING, check_name STRING, failing_rows BIGINT, rows_read BIGINT"
+    )
 
 
 def timetable_dedup_quarantine(timetable: DataFrame, quarantine: str) -> DataFrame:
