@@ -154,3 +154,13 @@ def utc_instant(ts: ColumnOrName) -> Column:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = (_elapsed_seconds(epoch, _col(ts)).cast("decimal(20,6)") * 1_000_000).cast("long")
     return F.timestamp_micros(micros)
+
+
+def date_key(d: ColumnOrName, pattern: str = "yyyyMMdd") -> Column:
+    """A date as text, ``yyyyMMdd`` by default (the requested-delivery key)."""
+    return F.date_format(_col(d), pattern)
+
+
+def as_duration(seconds: ColumnOrName) -> Column:
+    """Whole seconds as a day-time interval, for display."""
+    return F.make_dt_interval(secs=_col(seconds).cast("decimal(18,6)"))

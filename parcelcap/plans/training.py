@@ -45,21 +45,29 @@ def busy_area_days(totals: DataFrame, config: RunConfig) -> DataFrame:
     return totals.filter(F.col("deliveries") > config.min_volume)
 
 
-def rate(df: DataFrame) -> F.Column:
+def rate() -> F.Column:
+    """Seconds per parcel of an area-day."""
     return X.per_item("deliveries_time", "deliveries")
 
 
 def rate_fences(busy: DataFrame, config: RunConfig) -> DataFrame:
     """Fences of the first pass: seconds per parcel over busy area-days."""
-    return iqr_fences(busy.withColumn("_rate", rate(busy)), "_rate", (), config.iqr_k)
+    return iqr_fences(busy.withColumn("_rate", rate()), "_rate", (), config.iqr_k)
+
+
+def _outlier_passes(busy: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame]:
+    """Survivors of pass 1 (seconds per parcel) and of pass 2 (total
+    seconds, fences recomputed on the pass-1 survivors)."""
+    with_rate = busy.withColumn("_rate", rate())
+    pass1 = within_fences(with_rate, "_rate", iqr_fences(with_rate, "_rate", (), config.iqr_k)).drop("_rate")
+    pass2 = within_fences(pass1, "deliveries_time", iqr_fences(pass1, "deliveries_time", (), config.iqr_k))
+    return pass1, pass2
 
 
 def outlier_cascade(busy: DataFrame, config: RunConfig) -> DataFrame:
     """Busy area-days surviving pass 1 with ``passes_kept`` = 1, or both
     passes with ``passes_kept`` = 2."""
-    with_rate = busy.withColumn("_rate", rate(busy))
-    pass1 = within_fences(with_rate, "_rate", iqr_fences(with_rate, "_rate", (), config.iqr_k)).drop("_rate")
-    pass2 = within_fences(pass1, "deliveries_time", iqr_fences(pass1, "deliveries_time", (), config.iqr_k))
+    pass1, pass2 = _outlier_passes(busy, config)
     survivors = pass2.select("date", "area", F.lit(2).alias("passes_kept"))
     return pass1.join(survivors, ["date", "area"], "left").select(
         "date", "area", "day", "deliveries", "deliveries_time",
@@ -68,10 +76,8 @@ def outlier_cascade(busy: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def training_set_from_totals(totals: DataFrame, config: RunConfig) -> DataFrame:
-    busy = busy_area_days(totals, config)
-    with_rate = busy.withColumn("_rate", rate(busy))
-    pass1 = within_fences(with_rate, "_rate", iqr_fences(with_rate, "_rate", (), config.iqr_k)).drop("_rate")
-    pass2 = within_fences(pass1, "deliveries_time", iqr_fences(pass1, "deliveries_time", (), config.iqr_k))
+    """Busy area-days that survive both outlier passes."""
+    _, pass2 = _outlier_passes(busy_area_days(totals, config), config)
     return pass2.select("date", "area", "day", "deliveries", "deliveries_time")
 
 
@@ -107,6 +113,12 @@ def encode(df: DataFrame, vocabulary: DataFrame, column: str, code_column: str)
     return df.join(area_sized(vocab), column)
 
 
+def decode(df: DataFrame, vocabulary: DataFrame, code_column: str, column: str) -> DataFrame:
+    """Replace a code column by the vocabulary value it stands for."""
+    vocab = vocabulary.select(F.col(vocabulary.columns[0]).alias(column), F.col(vocabulary.columns[1]).alias(code_column))
+    return df.join(area_sized(vocab), code_column).drop(code_column)
+
+
 def area_rates(training_set_df: DataFrame) -> DataFrame:
     """Historical seconds per parcel of each area: its total seconds over
     its total parcels in the training set."""

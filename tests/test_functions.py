@@ -89,3 +89,19 @@ def test_available_seconds(spark):
 def test_to_number(spark):
     df = one_column(spark, ["12.5", "x", None, "NaN"], "s STRING")
     assert [r[0] for r in df.select(X.to_number("s")).collect()] == [12.5, None, None, None]
+
+
+def test_date_key_and_duration(spark):
+    df = spark.sql("SELECT date'2024-06-04' AS d, 19500 AS s")
+    r = df.select(X.date_key("d").alias("k"), X.as_duration("s").alias("i")).first()
+    assert r.k == "20240604" and r.i.total_seconds() == 19500
+
+
+def test_encode_then_decode_gives_back_the_text(spark):
+    from parcelcap.plans.training import decode, encode, fit_vocabulary
+
+    df = spark.createDataFrame([("AR",), ("ar",), ("FW_",), ("AR",)], "area STRING")
+    vocab = fit_vocabulary(df, "area")
+    assert [(r.area, r.code) for r in vocab.orderBy("code").collect()] == [("AR", 0), ("FW_", 1), ("ar", 2)]
+    back = decode(encode(df, vocab, "area", "area_code").drop("area"), vocab, "area_code", "area")
+    assert sorted(r.area for r in back.collect()) == ["AR", "AR", "FW_", "ar"]
