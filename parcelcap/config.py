@@ -41,8 +41,8 @@ class BoostingParams:
     chunk_rounds: int = 400
 
 
-# The original settings: learning rate 0.03, up to 3000 rounds, patience 100.
-REFERENCE_BOOSTING = BoostingParams()
+# Full-budget settings: learning rate 0.03, up to 3000 rounds, patience 100.
+STANDARD_BOOSTING = BoostingParams()
 
 # Faster preset for interactive and scheduled runs on one machine: a larger
 # step reaches the holdout optimum in far fewer rounds. Same stopping rule.
@@ -114,9 +114,8 @@ class RunConfig:
 class RunCalendar:
     """Dates and instants derived from ``as_of``.
 
-    The look-back is anchored on the UTC date of ``as_of`` (the database
-    session date of the original job); today, tomorrow and the weekday are
-    local.
+    The look-back is anchored on the UTC date of ``as_of``; today,
+    tomorrow and the weekday are local.
     """
 
     config: RunConfig

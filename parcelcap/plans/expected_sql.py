@@ -4,7 +4,7 @@ Each ``sql/<job>.sql`` file states one job's result in plain SQL over the
 source tables (DuckDB dialect, for the default run instant). A file may
 build on other jobs' statements with a leading ``-- uses: a, b`` line; they
 are inlined as common table expressions, so every statement returned by
-:func:`reference_sql` reads only the source tables. The test suite runs
+:func:`expected_sql` reads only the source tables. The test suite runs
 them next to the Spark jobs and compares the results.
 """
 
@@ -15,7 +15,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
@@ -43,7 +43,7 @@ def _order(name: str, seen: list[str], visiting: set[str]) -> None:
     seen.append(name)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement for ``name`` with its dependencies inlined."""
     ordered: list[str] = []
     _order(name, ordered, set())

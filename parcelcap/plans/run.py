@@ -44,7 +44,7 @@ class DailyRun:
     def spark(self):
         return self.tables["shipping_item"].sparkSession
 
-    # Sources of the four datasets the original job fetched.
+    # The four datasets read from the source tables.
     @cached_property
     def training_shifts(self) -> DataFrame:
         return shifts.training_shifts(self.tables, self.config)

@@ -7,17 +7,17 @@ from __future__ import annotations
 import pytest
 
 from parcelcap import jobs
-from parcelcap.plans.reference_sql import reference_sql, reference_sql_names
+from parcelcap.plans.expected_sql import expected_sql, expected_sql_names
 
 from conftest import assert_same_rows, duck_for, source_dir
 
-NAMES = reference_sql_names()
+NAMES = expected_sql_names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     path = source_dir(scale)
     got = getattr(jobs, name)(spark, path).toPandas()
-    expected = duck_for(path).execute(reference_sql(name)).df()
+    expected = duck_for(path).execute(expected_sql(name)).df()
     assert_same_rows(got, expected)

@@ -1,5 +1,5 @@
 """Duration model laws: there is no fixed expected output, so the tests
-check the contract's laws on the regular tables and the early-stopping
+check the model's laws on the regular tables and the early-stopping
 logic on hand-made error curves."""
 
 from __future__ import annotations
