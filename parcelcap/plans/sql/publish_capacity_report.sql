@@ -1,0 +1,7 @@
+-- uses: capacity_report_ratio_model
+-- The published report: spreadsheet header spelling and display formats.
+SELECT area AS "Area", day, deliveries,
+       round(predicted_time_per_delivery, 8) AS predicted_time_per_delivery,
+       CAST(round(available_delivery_time) AS BIGINT) AS available_delivery_time,
+       max_shipping AS "MAX_shipping"
+FROM capacity_report_ratio_model

@@ -1,0 +1,3 @@
+-- uses: shift_durations
+-- The stream's shift groups after the whole timetable has arrived.
+SELECT * FROM shift_durations
