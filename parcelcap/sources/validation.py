@@ -12,8 +12,6 @@ distinct rows instead of once per check.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +43,11 @@ def failing_rows(tables: Tables, table: str) -> DataFrame:
     """All failing rows of ``table`` with ``check_name`` and ``copies``.
 
     The table is aggregated once by all its columns (partial aggregation
-    per task, so copies collapse before the shuffle); every check then runs
-    on these distinct rows, each standing for ``_n`` copies. Key totals come
-    from a second, smaller aggregation joined back on the key.
+    per task, so copies collapse before the shuffle). Key totals come from
+    a second, smaller aggregation joined back on the key, and each
+    reference check is a left join against the referenced keys. Every
+    distinct row then carries the list of checks it fails, exploded in one
+    pass, so the data flows through the plan once for all checks.
     """
     df = tables[table]
     cols = df.columns
@@ -55,27 +55,32 @@ def failing_rows(tables: Tables, table: str) -> DataFrame:
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     totals = distinct.groupBy(key).agg(F.sum("_n").alias("_key_rows")).withColumnRenamed(key, "_key")
     rows = distinct.join(totals, distinct[key].eqNullSafe(totals["_key"]), "left").drop("_key")
-    parts: list[DataFrame] = []
-
-    def label(frame: DataFrame, check: str, copies) -> DataFrame:
-        return frame.select(*cols, F.lit(check).alias("check_name"), copies.cast("long").alias("copies"))
 
     n = F.col("_n")
-    parts.append(label(rows.filter(F.col(key).isNull()), "null_key", n))
-    parts.append(label(rows.filter(F.col(key).isNotNull() & (F.col("_key_rows") > 1)), "repeated_key", n))
-    parts.append(label(rows.filter(n > 1), "exact_repeat", n - 1))
+
+    def check(failed, name: str, copies) -> F.Column:
+        return F.when(failed, F.struct(F.lit(name).alias("name"), copies.cast("long").alias("copies")))
+
+    checks = [
+        check(F.col(key).isNull(), "null_key", n),
+        check(F.col(key).isNotNull() & (F.col("_key_rows") > 1), "repeated_key", n),
+        check(n > 1, "exact_repeat", n - 1),
+    ]
     for c in JSON_COLUMNS.get(table, ()):
         bad = F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()
-        parts.append(label(rows.filter(bad), f"bad_json:{table}.{c}", n))
+        checks.append(check(bad, f"bad_json:{table}.{c}", n))
     for (t, c), (ref_table, ref_key) in REFERENCES.items():
         if t != table:
             continue
-        keys = tables[ref_table].select(F.col(ref_key).alias(c)).distinct()
+        found = f"_found_{c}"
+        keys = tables[ref_table].select(F.col(ref_key).alias(c)).distinct().withColumn(found, F.lit(True))
         if ref_table in ("location_sector", "shop"):
             keys = checked_broadcast(keys)
-        dangling = rows.filter(F.col(c).isNotNull()).join(keys, c, "left_anti")
-        parts.append(label(dangling, f"dangling_ref:{t}.{c}", n))
-    return reduce(DataFrame.unionByName, parts)
+        rows = rows.join(keys, c, "left")
+        checks.append(check(F.col(c).isNotNull() & F.col(found).isNull(), f"dangling_ref:{t}.{c}", n))
+    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    exploded = rows.select(*cols, F.explode(failed).alias("_check"))
+    return exploded.select(*cols, F.col("_check.name").alias("check_name"), F.col("_check.copies").alias("copies"))
 
 
 def source_ingest_validation(spark: SparkSession, tables: Tables, quarantine: str) -> DataFrame:
