@@ -16,10 +16,12 @@ from parcelcap.sources.tables import Tables
 
 
 def completed_items(timetable: DataFrame) -> DataFrame:
+    """Items that left for delivery and were completed without a failure mark."""
     return FX.unique_timetable(timetable.filter(FX.completed())).select("shipping_item_id")
 
 
 def evening_departures(timetable: DataFrame, config: RunConfig) -> DataFrame:
+    """Items whose local departure clock is in the training or availability window."""
     tt = FX.unique_timetable(timetable.filter(F.col(FX.DEPARTURE).isNotNull()))
     flagged = tt.select(
         "shipping_item_id",
@@ -30,6 +32,7 @@ def evening_departures(timetable: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def evening_completions(timetable: DataFrame, config: RunConfig) -> DataFrame:
+    """Items whose local completion clock passes the training or availability window."""
     tt = FX.unique_timetable(timetable.filter(F.col(FX.COMPLETION).isNotNull()))
     flagged = tt.select(
         "shipping_item_id",
@@ -40,11 +43,13 @@ def evening_completions(timetable: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def trailing_window_items(timetable: DataFrame, config: RunConfig) -> DataFrame:
+    """Items departing on a local date of the look-back, with that date."""
     tt = FX.unique_timetable(timetable.filter(FX.departure_in_lookback(config)))
     return tt.select("shipping_item_id", X.local_date(FX.DEPARTURE, config.utc_offset_hours).alias("local_date"))
 
 
 def local_item_times(timetable: DataFrame, config: RunConfig) -> DataFrame:
+    """Local dates, weekdays and clock seconds of each item's lifecycle."""
     off = config.utc_offset_hours
     tt = FX.unique_timetable(timetable)
     dep = X.to_local(FX.DEPARTURE, off)
@@ -61,12 +66,14 @@ def local_item_times(timetable: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def sector_areas(sectors: DataFrame) -> DataFrame:
+    """Area of every sector code under the common and the roster rule."""
     return sectors.select(
         "id", "code", X.area_of("code").alias("area"), X.area_of("code", strip_underscore=True).alias("roster_area")
     )
 
 
 def plausible_shift_sizes(groups: DataFrame, config: RunConfig) -> DataFrame:
+    """Shift groups passing the training rules or the size limits, with both flags."""
     flagged = groups.select(
         "date",
         "area",
@@ -79,6 +86,7 @@ def plausible_shift_sizes(groups: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def shift_duration_text(training_shifts: DataFrame) -> DataFrame:
+    """Shift and per-parcel durations as ``HH:MM:SS`` text."""
     return training_shifts.select(
         "date",
         "area",
