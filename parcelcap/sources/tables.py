@@ -46,6 +46,25 @@ def check_schema(table: str, stored: T.StructType, declared: T.StructType) -> No
         raise SourceSchemaError(f"{table}: " + "; ".join(problems))
 
 
+# Parquet sources whose stored schema already passed the check, by path and
+# file version (modification time and size of each file).
+_VERIFIED: set[tuple[str, tuple]] = set()
+
+
+def _local_version(path: str) -> tuple | None:
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path.removeprefix("file:")
+    try:
+        if os.path.isdir(local):
+            entries = sorted(os.scandir(local), key=lambda e: e.name)
+            return tuple((e.name, e.stat().st_mtime_ns, e.stat().st_size) for e in entries)
+        st = os.stat(local)
+        return ((local, st.st_mtime_ns, st.st_size),)
+    except OSError:
+        return None
+
+
 def read_source(
     spark: SparkSession,
     table: str,
@@ -63,7 +82,15 @@ def read_source(
     declared = SOURCE_SCHEMAS[table]
     if fmt == "parquet":
         path = table_path(location, table)
+        version = _local_version(path)
+        if version is not None and (path, version) in _VERIFIED:
+            # Same files as an earlier checked read: skip the footer scan.
+            return spark.read.options(**dict(options or {})).schema(declared).parquet(path)
         raw = spark.read.options(**dict(options or {})).parquet(path)
+        check_schema(table, raw.schema, declared)
+        if version is not None:
+            _VERIFIED.add((path, version))
+        return raw.select(*declared.fieldNames())
     elif fmt == "jdbc":
         opts = {"url": location, "dbtable": table, **dict(options or {})}
         raw = spark.read.format("jdbc").options(**opts).load()
