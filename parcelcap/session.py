@@ -33,27 +33,34 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parce
     return spark
 
 
+# Folders chosen for local sessions that name no shared folder, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set and Spark runs in local mode, a new folder under the
-    system temporary folder is taken and registered; on a cluster an unset
-    setting is an error, since a machine-local folder would not survive the
-    loss of an executor.
+    Read from ``spark.checkpoint.dir``. When it is unset and Spark runs in
+    local mode, a new folder under the system temporary folder is taken for
+    this application and registered as the checkpoint folder; on a cluster
+    an unset setting is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="parcelcap-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    app = sc.applicationId
+    if app not in _LOCAL_FOLDERS:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        folder = tempfile.mkdtemp(prefix="parcelcap-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        _LOCAL_FOLDERS[app] = folder
+    return _LOCAL_FOLDERS[app]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -64,12 +71,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Version of the kept tables' layout and stream state. A change of a kept
+# table's schema or of a stream's stateful plan takes a new version, so a
+# new release never resumes from state written by an incompatible plan.
+TABLES_LAYOUT = "v1"
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for the tables a job keeps for one source location.
 
     Reruns of the same job over the same source use the same folder, so
-    they replace rather than duplicate their earlier output.
+    they replace rather than duplicate their earlier output, and streams
+    and incremental tables resume from it.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     base = shared_dir(spark)
-    return f"{base.rstrip('/')}/parcelcap-tables/{job}/{digest}"
+    return f"{base.rstrip('/')}/parcelcap-tables/{TABLES_LAYOUT}/{job}/{digest}"

@@ -112,8 +112,10 @@ def open_backlog_stream(
 
 def shift_stream_plan(stream: DataFrame, tables: Tables, config: RunConfig, late_days: int = 3) -> DataFrame:
     """Streaming plan: shift group totals from arriving rows that pass the
-    training item rules. Rows may arrive up to ``late_days`` days after
-    their departure (the watermark delay)."""
+    training item rules. A row may arrive up to ``late_days`` days behind
+    the newest departure already seen (the watermark delay); copies within
+    that window are dropped by the deduplication state, and rows older than
+    the watermark are dropped as late."""
     rows = (
         stream.filter(FX.training_item_rule(config))
         .withColumn("_event", X.utc_instant(FX.DEPARTURE))

@@ -12,7 +12,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcap import jobs
 from parcelcap.config import DEFAULT_CONFIG as CFG
 from parcelcap.plans import availability, demand, history, shifts
 from parcelcap.schemas import PUBLISHED_REPORT, REPORT, SOURCE_TABLES
@@ -157,3 +156,26 @@ def test_shift_stream_equals_batch_groups(spark):
     stream = streaming.timetable_stream(spark, folder + "/*", max_files=2)
     got = streaming.shift_durations_stream(spark, stream, tables, CFG, out, ck).toPandas()
     assert_same_rows(got, shifts.shift_durations(tables, CFG).toPandas())
+
+
+def test_shift_stream_accepts_rows_up_to_three_days_late(spark):
+    from builders import shift_items, tables
+
+    a_items, a_tt = shift_items(100, 20, 1, 10, "2024-05-01 17:30:00", "2024-05-01 19:00:00")
+    b_items, b_tt = shift_items(200, 20, 1, 11, "2024-05-04 17:30:00", "2024-05-04 19:00:00")
+    c_items, c_tt = shift_items(300, 20, 1, 12, "2024-05-02 17:30:00", "2024-05-02 19:00:00")
+    t = tables(spark, location_sector=[(1, "A1", 1)], shipping_item=a_items + b_items + c_items,
+               shipping_container=[(10, 1, "W"), (11, 2, "W"), (12, 3, "W")])
+    land, out, ck = scratch(), os.path.join(scratch(), "out"), os.path.join(scratch(), "ck")
+    schema = t["item_timetable"].schema
+
+    def arrive(rows, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(land, name))
+        stream = streaming.timetable_stream(spark, land + "/*")
+        got = streaming.shift_durations_stream(spark, stream, t, CFG, out, ck).collect()
+        return sorted((r.user_id, r.group_rows) for r in got)
+
+    assert arrive(a_tt, "p0") == [(1, 20)]
+    assert arrive(b_tt, "p1") == [(1, 20), (2, 20)]
+    # Copies of the first bag arrive again, with a bag two days behind the newest.
+    assert arrive(a_tt[:5] + c_tt, "p2") == [(1, 20), (2, 20), (3, 20)]
