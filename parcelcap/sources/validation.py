@@ -12,6 +12,8 @@ distinct rows instead of once per check.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,27 +85,37 @@ def failing_rows(tables: Tables, table: str) -> DataFrame:
     return exploded.select(*cols, F.col("_check.name").alias("check_name"), F.col("_check.copies").alias("copies"))
 
 
-def source_ingest_validation(spark: SparkSession, tables: Tables, quarantine: str) -> DataFrame:
+def _check_table(spark: SparkSession, tables: Tables, table: str, quarantine: str) -> list[tuple]:
+    path = f"{quarantine.rstrip('/')}/{table}"
+    failing = failing_rows(tables, table)
+    failing.write.mode("overwrite").partitionBy("check_name").parquet(path)
+    # Read with the known schema: a table with no failing rows has no files.
+    written = spark.read.schema(failing.schema).parquet(path)
+    counts = {
+        r["check_name"]: int(r["failing_rows"])
+        for r in written.groupBy("check_name").agg(F.sum("copies").alias("failing_rows")).collect()
+    }
+    rows_read = tables[table].count()
+    return [(table, name, counts.get(name, 0), rows_read) for name in check_names(table)]
+
+
+def source_ingest_validation(
+    spark: SparkSession, tables: Tables, quarantine: str, parallel_tables: int = 4
+) -> DataFrame:
     """Per table and check: failing rows and rows read. Failing rows are
     written to ``<quarantine>/<table>/check_name=<check>/``.
 
     Each table costs one write of its failing rows and one row count; the
     per-check totals (a few numbers per table) are then read back from the
-    quarantine.
+    quarantine. Tables are checked as concurrent Spark jobs, so the small
+    lookup tables share the cluster with the large ones instead of waiting.
     """
-    result = []
-    for table in SOURCE_SCHEMAS:
-        path = f"{quarantine.rstrip('/')}/{table}"
-        failing = failing_rows(tables, table)
-        failing.write.mode("overwrite").partitionBy("check_name").parquet(path)
-        # Read with the known schema: a table with no failing rows has no files.
-        written = spark.read.schema(failing.schema).parquet(path)
-        counts = {
-            r["check_name"]: int(r["failing_rows"])
-            for r in written.groupBy("check_name").agg(F.sum("copies").alias("failing_rows")).collect()
-        }
-        rows_read = tables[table].count()
-        result += [(table, name, counts.get(name, 0), rows_read) for name in check_names(table)]
+    names = list(SOURCE_SCHEMAS)
+    for name in names:
+        tables[name]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        parts = list(pool.map(lambda t: _check_table(spark, tables, t, quarantine), names))
+    result = [row for part in parts for row in part]
     return spark.createDataFrame(
         result, "table_name STRING, check_name STRING, failing_rows BIGINT, rows_read BIGINT"
     )
