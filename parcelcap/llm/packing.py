@@ -12,6 +12,7 @@ Null and empty texts give a sequence part that holds just the end token.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,39 +30,46 @@ SLACK = 8
 #: Items that one packing task takes.
 TASK_ITEMS = 1 << 16
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 
-class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join text across white space.
+#: Signs that, after a letter or digit, are tokenised apart from what precedes them.
+_CLOSING_SIGNS = b".,;:!?*$%&#|"
 
-    The library is only asked about words it has not met lately, which is most
-    of its work on ordinary text. Special tokens inside a text are recognised
-    as the library does.
+
+class WordTokenizer(dict):
+    """Token ids by word, for lower-casing tokenizers that split words at white
+    space and between letters and signs.
+
+    The library is asked once for each word; the words met since are remembered.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """One array of ids for each text."""
+        self._model = self._tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(_CLOSING_SIGNS)
+        if len(core) < len(word) and core[-1:].isalnum() and b"<|" not in word:
+            ids = self[core] + self[word[len(core) :]]
+        elif word.isalpha():
+            ids = array("I", [token.id for token in self._model.tokenize(word.lower().decode())]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
         # Bytes split at ASCII white space only; other white space is left to the library.
-        split = [text.encode("utf-8", "replace").split() for text in texts]
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({word for words in split for word in words if word not in known})
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            made = self._tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            for word, tokens in zip(part, made, strict=True):
-                known[word] = np.array(tokens.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        return np.frombuffer(b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split())), np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -83,8 +91,8 @@ def token_pieces(
         end = np.array([end_token], "<u4")
         for batch in pieces(batches, 4 << 20):
             owners, numbers, starts, lengths, ids = [], [], [], [], []
-            for owner, made in enumerate(known.ids(batch.column(1).to_pylist())):
-                made = np.concatenate((made, end))
+            for owner, text in enumerate(batch.column(1)):
+                made = np.concatenate((known.ids(text.as_py()), end)).astype("<u4")
                 for number, start in enumerate(range(0, len(made), length)):
                     part = made[start : start + length]
                     owners.append(owner)

@@ -16,7 +16,7 @@ def test_ids_and_places(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = tokenizers.Tokenizer.from_file(path)
-    rows = [*enumerate(ODD_TEXTS), *((100 + i, prose(i, 5 + 13 * i)) for i in range(30)), (200, prose(8, 900))]
+    rows = [*enumerate(ODD_TEXTS), *((100 + i, prose(i, 5 + 13 * i) + " Dots... don't. ÉTÉ! H\u0331, a|b|> <|endoftext|>. (x)!? 12,") for i in range(30)), (200, prose(8, 900))]
     got = pack_documents(table(spark, rows), path, length=256).collect()
     found = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in got}
     expected = {}
