@@ -9,8 +9,12 @@ from parcelcap.session import checkpointed
 
 
 def _to_least(links: DataFrame, around: DataFrame) -> DataFrame:
-    """``links`` (node, other) with each node's smallest neighbour or itself."""
-    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    """``links`` (node, other) with each node's smallest neighbour or itself.
+
+    The aggregate is checkpointed, so that the join deals both sides anew and
+    Spark can split a node with very many links.
+    """
+    least = checkpointed(around.groupBy("node").agg(F.min("other").alias("least")))
     return links.join(least.withColumn("least", F.least("node", "least")), "node")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcap.llm.tables import text_or_empty
+from parcelcap.llm.tables import saved, text_or_empty
 
 #: Bits of one filter block, the size of Spark's bitmap functions.
 BLOCK_BITS = 32768
@@ -69,6 +69,8 @@ def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     groups = repeated.groupBy("text_sha256").agg(
         F.max("row").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # Saved, so that the join deals both sides anew and Spark can split a hot text.
+    groups = saved(groups, "text-groups")
     compared = repeated.join(groups, "text_sha256")
     alone = unique.withColumns({"keep_id": F.col("row"), "group_size": F.lit(1).cast("long")})
     return compared.unionByName(alone).select(

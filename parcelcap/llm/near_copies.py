@@ -161,7 +161,7 @@ def near_copy_groups(
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
     roots = component_roots(close_fingerprints(distinct, distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    named = saved(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "near-copy-groups")
     by_fingerprint = rooted.join(named, "root").select("fingerprint", "component_id")
     return marked.join(by_fingerprint, "fingerprint").select(
         F.col("id").alias(id_column),

@@ -148,10 +148,12 @@ def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool) -> Data
     identifier has it too; otherwise every occurrence counts.
     """
     runs = saved(_runs(texts, windows), "window-runs")
-    keys = (
+    # Saved, so that the join deals both sides anew and Spark can split a hot minimiser.
+    keys = saved(
         runs.groupBy("key")
         .agg(F.count(F.lit(1)).alias("met"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("key_first"))
-        .where("met > 1").select("key", (F.col("low") == F.col("high")).alias("alike"), "key_first")
+        .where("met > 1").select("key", (F.col("low") == F.col("high")).alias("alike"), "key_first"),
+        "repeated-minimisers",
     )
     met = saved(runs.join(keys, "key"), "repeated-runs")
     wanted = met.where("not alike").groupBy("key", "digest", "count", "place").agg(
