@@ -89,13 +89,25 @@ def clock_text(seconds: ColumnOrName) -> Column:
     return F.when(s.isNull(), None).when(s < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
+def valid_json(text: ColumnOrName) -> Column:
+    """Whether a text is one whole JSON value; null for null.
+
+    Reading a path stops at the value it finds, so the text is read inside a
+    list and inside an object: text after the value breaks at least one of them.
+    """
+    c = _col(text)
+    inside = [F.concat(F.lit("["), c, F.lit("]")), F.concat(F.lit('{"v":'), c, F.lit("}"))]
+    whole = F.get_json_object(inside[0], "$").isNotNull() & F.get_json_object(inside[1], "$").isNotNull()
+    return F.when(c.isNotNull(), whole)
+
+
 def first_sector_id(sector_list: ColumnOrName) -> Column:
     """First element of a JSON array of sector ids as a long.
 
     A number or numeric text gives its value; an empty list, a null, a
     non-numeric first element or invalid JSON gives null.
     """
-    return F.get_json_object(_col(sector_list), "$[0]").try_cast("long")
+    return F.when(valid_json(sector_list), F.get_json_object(_col(sector_list), "$[0]").try_cast("long"))
 
 
 def json_text(document: ColumnOrName, field: str) -> Column:
@@ -104,7 +116,7 @@ def json_text(document: ColumnOrName, field: str) -> Column:
     A number gives its digits; an absent field, JSON null, null input or
     invalid JSON gives null.
     """
-    return F.get_json_object(_col(document), f"$.{field}")
+    return F.when(valid_json(document), F.get_json_object(_col(document), f"$.{field}"))
 
 
 def per_item(total: ColumnOrName, count: ColumnOrName) -> Column:

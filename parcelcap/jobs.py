@@ -23,16 +23,16 @@ from parcelcap.plans import history
 from parcelcap.session import checkpointed, job_folder
 from parcelcap.sources import validation
 from parcelcap.sources.report import write_report
-from parcelcap.sources.tables import load_tables
+from parcelcap.sources.tables import Tables, load_tables, table_path
 from parcelcap.streaming import timetable as streaming
 
 Config = RunConfig
 
 
-def _source_version(source: str) -> tuple | None:
+def _source_version(source: str | Tables) -> tuple | None:
     """Modification times and sizes of the source files under a local
     folder; None where the folder cannot be listed locally."""
-    if "://" in source and not source.startswith("file:"):
+    if isinstance(source, Tables) or "://" in source and not source.startswith("file:"):
         return None
     folder = source.removeprefix("file:")
     try:
@@ -57,12 +57,12 @@ def daily(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) ->
 
 def training_shifts(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Training shifts of the 91-date look-back: parcels, seconds, seconds per parcel."""
-    return daily(spark, source, config).training_shifts
+    return shifts.training_shifts(load_tables(spark, source), config)
 
 
 def availability_shifts(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Availability shifts: seconds left after the first completion until local midnight."""
-    return daily(spark, source, config).availability_shifts
+    return shifts.availability_shifts(load_tables(spark, source), config)
 
 
 def shift_durations(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -175,7 +175,7 @@ def approx_distinct_couriers(spark: SparkSession, source: str, config: Config =
 
 def daily_roster(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Today's active dispatches with class, first sector, rider name and area."""
-    return daily(spark, source, config).daily_roster
+    return demand.daily_roster(load_tables(spark, source), config)
 
 
 def active_dispatches(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -210,7 +210,7 @@ def roster_area_summary(spark: SparkSession, source: str, config: Config = DEFAU
 
 def open_backlog(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Parcels still to deliver, with area and the run's weekday."""
-    return daily(spark, source, config).open_backlog
+    return demand.open_backlog(load_tables(spark, source), config)
 
 
 def open_item_context(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -235,7 +235,7 @@ def order_delivery_dates(spark: SparkSession, source: str, config: Config = DEFA
 
 def backlog_volume(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Open parcels per area and weekday."""
-    return daily(spark, source, config).backlog_volume
+    return demand.backlog_volume(demand.open_backlog(load_tables(spark, source), config))
 
 
 def scorable_backlog_volume(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -386,6 +386,11 @@ def dataset_preview(spark: SparkSession, source: str, config: Config = DEFAULT_C
     return _dataset_preview(daily(spark, source, config))
 
 
+def couriers_needed(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Couriers each area needs for today's backlog beyond the BLUE-covered areas."""
+    return capacity.couriers_needed(daily(spark, source, config).ratio_report)
+
+
 # Sinks, incremental runs and streams --------------------------------------
 
 def publish_capacity_report(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -436,20 +441,22 @@ def availability_profile_backfill(spark: SparkSession, source: str, config: Conf
     )
 
 
-def _stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = job_folder(spark, job, source)
-    return f"{base}/table", f"{base}/checkpoint"
+def _arriving(spark: SparkSession, source: str) -> tuple[DataFrame, str, str]:
+    """The timetable as a stream, and the folders of its kept table and progress.
+
+    Both stream jobs and every night share them: what has arrived is landed once.
+    """
+    base = job_folder(spark, "arrived_timetable", source)
+    return streaming.timetable_stream(spark, table_path(source, "item_timetable")), f"{base}/table", f"{base}/checkpoint"
 
 
 def open_backlog_stream(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Open parcel counts per area kept current from the arriving timetable."""
-    output, checkpoint = _stream_folders(spark, "open_backlog_stream", source)
-    stream = streaming.timetable_stream(spark, source, "item_timetable*")
-    return streaming.open_backlog_stream(spark, stream, load_tables(spark, source), config, output, checkpoint)
+    stream, kept, checkpoint = _arriving(spark, source)
+    return streaming.open_backlog_stream(stream, load_tables(spark, source), config, kept, checkpoint)
 
 
 def shift_durations_stream(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Shift group totals kept current from the arriving timetable."""
-    output, checkpoint = _stream_folders(spark, "shift_durations_stream", source)
-    stream = streaming.timetable_stream(spark, source, "item_timetable*")
-    return streaming.shift_durations_stream(spark, stream, load_tables(spark, source), config, output, checkpoint)
+    stream, kept, checkpoint = _arriving(spark, source)
+    return streaming.shift_durations_stream(stream, load_tables(spark, source), config, kept, checkpoint)

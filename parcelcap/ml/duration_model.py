@@ -121,9 +121,9 @@ def fit_boosted(train: DataFrame, holdout: DataFrame, params: BoostingParams):
         best, stop = patience_stop(rmse, params.patience)
         if stop is not None or rounds >= params.max_rounds:
             break
-        # Deterministic boosting repeats the first rounds, so the next block
-        # only has to reach past the best round by the patience.
-        rounds = min(params.max_rounds, max(rounds + params.chunk_rounds, best + params.patience + 1))
+        # Each fit starts over, so the rounds double: all fits together then
+        # cost about twice the last one.
+        rounds = min(params.max_rounds, max(2 * rounds, best + params.patience + 1))
     run = stop if stop is not None else rounds
     if best != rounds:
         model = _boosting(params, best).fit(train)

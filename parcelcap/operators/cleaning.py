@@ -82,8 +82,8 @@ def within_fences(df: DataFrame, value: str | Column, fences: DataFrame, by: Seq
 
     A semi join against the fence rows (one per group, or a single row):
     nothing from ``fences`` is added and no row is repeated. A null value
-    fails. ``fences`` is broadcast; it has one row per group, and callers
-    group by area-sized keys or not at all.
+    fails. Without ``by`` there is one fence row, which is broadcast; with it
+    the planner picks the join from the sizes it sees.
     """
     v = F.col(value) if isinstance(value, str) else value
     f = fences.select(
@@ -92,7 +92,7 @@ def within_fences(df: DataFrame, value: str | Column, fences: DataFrame, by: Seq
     cond = v.cast("double").between(F.col("_f_lower"), F.col("_f_upper"))
     for b in by:
         cond = (F.col(b) == F.col(f"_f_{b}")) & cond
-    return df.join(F.broadcast(f), cond, "left_semi")
+    return df.join(f if by else F.broadcast(f), cond, "left_semi")
 
 
 def iqr_filter(df: DataFrame, value: str | Column, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:

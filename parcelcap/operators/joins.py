@@ -20,28 +20,10 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-# Outcomes of size checks in this process, by session and plan.
-_CHECKED: dict[tuple[str, int, str, int], bool] = {}
-
-
 def checked_broadcast(df: DataFrame, bound: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``bound`` rows, else ``df``
     unchanged so the planner shuffles both sides instead.
 
-    The outcome is remembered per session and plan (``semanticHash``), so a
-    lookup used by several steps of one run is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), df.schema.json(), bound)
-    if key not in _CHECKED:
-        _CHECKED[key] = row_count_at_most(df, bound)
-    return F.broadcast(df) if _CHECKED[key] else df
-
-
-def area_sized(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a table keyed by area (or area and weekday).
-
-    Areas are derived from sector codes, and the sector table passed the
-    :func:`checked_broadcast` bound when it was joined, so such a table has
-    at most seven rows per checked sector.
+    Meant for lookups that are cheap to count, such as source tables.
     """
-    return F.broadcast(df)
+    return F.broadcast(df) if row_count_at_most(df, bound) else df

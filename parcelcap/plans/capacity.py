@@ -16,28 +16,27 @@ from pyspark.sql import functions as F
 
 from parcelcap import functions as X
 from parcelcap.config import RunConfig
-from parcelcap.operators.joins import area_sized
 from parcelcap.plans.demand import covered_areas
 from parcelcap.schemas import REPORT
 
 
 def scorable_backlog_volume(volume: DataFrame, area_vocab: DataFrame, day_vocab: DataFrame) -> DataFrame:
     """Backlog volumes whose area and weekday the model knows."""
-    return volume.join(area_sized(area_vocab.select("area")), "area", "left_semi").join(
-        area_sized(day_vocab.select("day")), "day", "left_semi"
+    return volume.join(area_vocab.select("area"), "area", "left_semi").join(
+        day_vocab.select("day"), "day", "left_semi"
     ).select("area", "day", "deliveries")
 
 
 def uncovered(df: DataFrame, roster: DataFrame, config: RunConfig) -> DataFrame:
     """Rows of ``df`` whose area no covering-class courier has today. An
     empty roster removes nothing."""
-    return df.join(area_sized(covered_areas(roster, config)), "area", "left_anti")
+    return df.join(covered_areas(roster, config), "area", "left_anti")
 
 
 def attach_availability(df: DataFrame, profile: DataFrame) -> DataFrame:
     """Left join of the profile on (area, day); no match means 0 seconds."""
     p = profile.select("area", "day", F.col("available_delivery_time").alias("_avail"))
-    return df.join(area_sized(p), ["area", "day"], "left").withColumn(
+    return df.join(p, ["area", "day"], "left").withColumn(
         "available_delivery_time", F.coalesce(F.col("_avail").cast("double"), F.lit(0.0))
     ).drop("_avail")
 
@@ -85,18 +84,25 @@ def capacity_report(
 def ratio_predictions(volume: DataFrame, rates: DataFrame, day_vocab: DataFrame) -> DataFrame:
     """Deterministic predictor: an area's seconds per parcel is its
     historical rate. Areas without a rate and unknown weekdays get no row."""
-    known = volume.join(area_sized(day_vocab.select("day")), "day", "left_semi")
-    return known.join(area_sized(rates), "area").select(
+    known = volume.join(day_vocab.select("day"), "day", "left_semi")
+    return known.join(rates, "area").select(
         "area", "day", "deliveries", F.col("rate").alias("predicted_time_per_delivery")
     )
 
 
 def capacity_from_rates(profile: DataFrame, rates: DataFrame) -> DataFrame:
     """Capacity of every profile row whose area has a rate."""
-    return profile.join(area_sized(rates), "area").select(
+    return profile.join(rates, "area").select(
         "area",
         "day",
         F.col("available_delivery_time").cast("double").alias("available_delivery_time"),
         "rate",
         X.max_capacity("available_delivery_time", "rate").alias("max_shipping"),
     )
+
+
+def couriers_needed(report: DataFrame) -> DataFrame:
+    """Couriers that each report row's parcels need at its capacity per courier,
+    rounded up; null where a courier has no capacity, so that none would suffice."""
+    needed = F.ceil(F.col("deliveries") / F.col("max_shipping")).cast("long")
+    return report.select("area", "day", "deliveries", "max_shipping", F.when(F.col("max_shipping") > 0, needed).alias("couriers"))

@@ -121,17 +121,6 @@ def sectored_items(tables: Tables, config: RunConfig, timetable_rule: Column | N
     return items.join(sector_lookup(tables, config), "designated_sector_id").join(tt, "id")
 
 
-def shift_facts(tables: Tables, config: RunConfig) -> DataFrame:
-    """Facts passing the training or the availability item rules.
-
-    Both shift jobs start from this one definition and apply their own rule
-    on top, so a plan that needs both (the nightly report) scans, dedupes
-    and joins the item tables once and reuses the exchanges.
-    """
-    either = training_item_rule(config) | availability_item_rule(config)
-    return sectored_items(tables, config, either)
-
-
 def training_items(tables: Tables, config: RunConfig) -> DataFrame:
     """Facts passing every item rule of the training shifts (the item must
     also have an existing container)."""

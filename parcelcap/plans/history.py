@@ -1,10 +1,10 @@
 """Incremental and replayed runs over dated tables.
 
 * The training-shift history is a table partitioned by local date. A
-  nightly run computes only the dates after the last merged one and
-  replaces exactly those partitions (dynamic partition overwrite), so a
-  rerun replaces and never duplicates, and a stopped run resumes from the
-  last merged date.
+  nightly run computes only the dates not finished yet and replaces exactly
+  those partitions (dynamic partition overwrite), so a rerun replaces and
+  never duplicates, even with an empty result, and a stopped run resumes
+  without a gap.
 * The availability-profile backfill replays many nightly runs in one job:
   every availability shift is computed once and expanded to the runs whose
   look-back contains its date, and the per-run fences and medians are
@@ -47,17 +47,36 @@ def earliest_departure_date(tables: Tables, config: RunConfig) -> dt.date | None
     return row["d"] if row else None
 
 
-def _write_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions of ``column`` present in ``df``."""
+def _write_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
+    """Replace the partitions of every date from ``first`` to ``last``.
+
+    Each date also gets one row with ``finished`` set and nothing else. It makes
+    a date without results replace its earlier ones, and it records which dates
+    are complete: a partition appears with its record or not at all.
+    """
+    spark = df.sparkSession
+    days = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    records = spark.range(1).select(days.alias(column), F.lit(True).alias("finished"))
+    rows = df.withColumn("finished", F.lit(False)).unionByName(records, allowMissingColumns=True)
     (
-        checkpointed(df)
+        checkpointed(rows.repartition(column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", "5000000")
         .partitionBy(column)
         .parquet(path)
     )
 
 
+def first_unfinished(existing: DataFrame | None, column: str, first: dt.date, last: dt.date) -> dt.date:
+    """The earliest date from ``first`` on that has no record; the day after ``last`` if all have one."""
+    finished = set() if existing is None else {r[0] for r in existing.where("finished").select(F.col(column).cast("date")).distinct().collect()}
+    day = first
+    while day <= last and day in finished:
+        day += dt.timedelta(days=1)
+    return day
+
+
 def shift_history_upsert(
     spark: SparkSession,
     tables: Tables,
@@ -68,24 +87,23 @@ def shift_history_upsert(
 ) -> DataFrame:
     """Bring the dated training-shift history at ``path`` up to ``through``.
 
-    Dates after the last merged date (or from ``rerun_from``) are computed in
+    Dates from the first unfinished one (or from ``rerun_from``) are computed in
     one job and merged by replacing their partitions. Returns the table.
     """
-    existing = _read_existing(spark, path)
+    earliest = earliest_departure_date(tables, config)
     if rerun_from is not None:
         start = rerun_from
-    elif existing is not None:
-        last = existing.agg(F.max("date").alias("d")).first()["d"]
-        start = last + dt.timedelta(days=1) if last else earliest_departure_date(tables, config)
+    elif earliest is not None:
+        start = first_unfinished(_read_existing(spark, path), "date", earliest, through)
     else:
-        start = earliest_departure_date(tables, config)
+        start = None
     if start is not None and start <= through:
         rows = shifts.training_shifts(tables, config.for_departure_dates(start, through))
-        _write_partitions(rows, path, "date")
+        _write_dates(rows, path, "date", start, through)
     table = _read_existing(spark, path)
     if table is None:
         return spark.createDataFrame([], TRAINING_SHIFTS)
-    return table.select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_SHIFTS.fields])
+    return table.where("not finished").select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_SHIFTS.fields])
 
 
 def availability_profile_backfill(
@@ -112,8 +130,8 @@ def availability_profile_backfill(
     profile = kept.groupBy("run_date", "area", "day").agg(
         F.median(F.col("available_delivery_time").cast("double")).alias("available_delivery_time")
     )
-    _write_partitions(profile, path, "run_date")
-    table = spark.read.parquet(path).filter(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
+    _write_dates(profile, path, "run_date", first_run, last_run)
+    table = spark.read.parquet(path).where("not finished").filter(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
     return table.select(
         F.col("run_date").cast("date"), *[F.col(f.name).cast(f.dataType) for f in AVAILABILITY_PROFILE.fields]
     )

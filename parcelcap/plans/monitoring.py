@@ -160,9 +160,12 @@ def approx_area_rate_quartiles(training_shifts: DataFrame, accuracy: int = 10_00
     )
 
 
-def approx_distinct_couriers(tables: Tables, config: RunConfig, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct couriers per (date, area) of facts passing the
-    training item rules (HyperLogLog++ sketches, relative error ``rsd``)."""
+def approx_distinct_couriers(tables: Tables, config: RunConfig) -> DataFrame:
+    """Distinct couriers per (date, area) of facts passing the training item rules.
+
+    Counted exactly: facts are first reduced to distinct bags, which is cheap,
+    and in a small group a sketch that misses by one is far off.
+    """
     facts = FX.training_items(tables, config)
     containers = tables["shipping_container"].select(F.col("id").alias("shipping_container_id"), "user_id")
     per_container = facts.select(
@@ -171,7 +174,7 @@ def approx_distinct_couriers(tables: Tables, config: RunConfig, rsd: float = 0.0
     return (
         per_container.join(containers, "shipping_container_id")
         .groupBy("date", "area")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("couriers"))
+        .agg(F.count_distinct("user_id").alias("couriers"))
     )
 
 

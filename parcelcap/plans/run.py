@@ -3,7 +3,7 @@
 :class:`DailyRun` names every dataset of one run as a lazily built
 DataFrame, so callers (the jobs, the report writer, summaries and previews)
 share one definition of each step. Nothing is computed until a dataset is
-used; only fitting the model runs Spark jobs eagerly.
+first used.
 """
 
 from __future__ import annotations
@@ -44,22 +44,23 @@ class DailyRun:
     def spark(self):
         return self.tables["shipping_item"].sparkSession
 
-    # The four datasets read from the source tables.
+    # The four datasets read from the source tables. Each is computed and saved
+    # once; the report, the summary and the previews read the saved rows.
     @cached_property
     def training_shifts(self) -> DataFrame:
-        return shifts.training_shifts(self.tables, self.config)
+        return checkpointed(shifts.training_shifts(self.tables, self.config))
 
     @cached_property
     def availability_shifts(self) -> DataFrame:
-        return shifts.availability_shifts(self.tables, self.config)
+        return checkpointed(shifts.availability_shifts(self.tables, self.config))
 
     @cached_property
     def daily_roster(self) -> DataFrame:
-        return demand.daily_roster(self.tables, self.config)
+        return checkpointed(demand.daily_roster(self.tables, self.config))
 
     @cached_property
     def open_backlog(self) -> DataFrame:
-        return demand.open_backlog(self.tables, self.config)
+        return checkpointed(demand.open_backlog(self.tables, self.config))
 
     # Training side.
     @cached_property
@@ -102,9 +103,7 @@ class DailyRun:
     # Availability side.
     @cached_property
     def availability_profile(self) -> DataFrame:
-        """The per-area fences and the medians both read the availability
-        shifts (one row per courier day), so they are saved once first."""
-        return availability.availability_profile(checkpointed(self.availability_shifts), self.config)
+        return availability.availability_profile(self.availability_shifts, self.config)
 
     # Scoring side.
     @cached_property

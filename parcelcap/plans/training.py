@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from parcelcap import functions as X
 from parcelcap.config import RunConfig
 from parcelcap.operators.cleaning import drop_repeated_keys, iqr_fences, within_fences
-from parcelcap.operators.joins import area_sized
 
 COURIER_DAY = ("date", "user_id")
 
@@ -110,13 +109,13 @@ def encode(df: DataFrame, vocabulary: DataFrame, column: str, code_column: str)
     """Attach the vocabulary code of ``column``; rows with unseen values are
     dropped (inner join against the area-sized vocabulary)."""
     vocab = vocabulary.select(F.col(column), F.col(vocabulary.columns[1]).alias(code_column))
-    return df.join(area_sized(vocab), column)
+    return df.join(vocab, column)
 
 
 def decode(df: DataFrame, vocabulary: DataFrame, code_column: str, column: str) -> DataFrame:
     """Replace a code column by the vocabulary value it stands for."""
     vocab = vocabulary.select(F.col(vocabulary.columns[0]).alias(column), F.col(vocabulary.columns[1]).alias(code_column))
-    return df.join(area_sized(vocab), code_column).drop(code_column)
+    return df.join(vocab, code_column).drop(code_column)
 
 
 def area_rates(training_set_df: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 # Version of the kept tables' layout and stream state. A change of a kept
 # table's schema or of a stream's stateful plan takes a new version, so a
 # new release never resumes from state written by an incompatible plan.
-TABLES_LAYOUT = "v1"
+TABLES_LAYOUT = "v2"
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -84,6 +84,7 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     they replace rather than duplicate their earlier output, and streams
     and incremental tables resume from it.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    place = getattr(source, "location", source)
+    digest = hashlib.sha1(os.path.abspath(place).encode("utf-8")).hexdigest()[:12]
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/parcelcap-tables/{TABLES_LAYOUT}/{job}/{digest}"

@@ -1,9 +1,9 @@
 """Reading the source tables with declared schemas.
 
 A source is a Parquet table folder (or file) named after the table under one
-location, or a JDBC table. Either way the columns are cast to nothing: the
-stored types must equal the declared ones, and a mismatch fails the read
-instead of silently producing nulls later in the plan.
+location, or a JDBC table. Stored types must equal the declared ones, and a
+mismatch fails the read instead of silently producing nulls later in the plan;
+a relational source may differ where every value has an exact counterpart.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelcap.schemas import SOURCE_SCHEMAS
@@ -65,6 +66,29 @@ def _local_version(path: str) -> tuple | None:
         return None
 
 
+#: Column types that a relational source may deliver in place of a declared one,
+#: because every value of theirs has an exact counterpart.
+SAFE_CASTS = {
+    ("boolean", "int"), ("tinyint", "int"), ("smallint", "int"), ("int", "bigint"), ("smallint", "bigint"),
+    ("decimal(20,0)", "bigint"), ("boolean", "boolean"), ("tinyint", "boolean"), ("timestamp", "timestamp_ntz"),
+}
+
+
+def safely_cast(raw: DataFrame, declared: T.StructType) -> DataFrame:
+    """``raw`` with every safely different column in its declared type.
+
+    A value that does not fit its declared type fails the job (ANSI casts);
+    any other difference is left for :func:`check_schema` to refuse.
+    """
+    wanted = {f.name: f.dataType for f in declared.fields}
+    return raw.select(*(
+        F.col(f.name).cast(wanted[f.name]).alias(f.name)
+        if f.name in wanted and (f.dataType.simpleString(), wanted[f.name].simpleString()) in SAFE_CASTS
+        else F.col(f.name)
+        for f in raw.schema.fields
+    ))
+
+
 def read_source(
     spark: SparkSession,
     table: str,
@@ -93,7 +117,7 @@ def read_source(
         return raw.select(*declared.fieldNames())
     elif fmt == "jdbc":
         opts = {"url": location, "dbtable": table, **dict(options or {})}
-        raw = spark.read.format("jdbc").options(**opts).load()
+        raw = safely_cast(spark.read.format("jdbc").options(**opts).load(), declared)
     else:
         raise ValueError(f"unsupported source format {fmt!r}")
     check_schema(table, raw.schema, declared)
@@ -107,7 +131,8 @@ class Tables(Mapping[str, DataFrame]):
     (:meth:`from_frames`), which is how tests pass hand-made rows.
     """
 
-    def __init__(self, loader, names: Iterable[str]):
+    def __init__(self, loader, names: Iterable[str], location: str = "tables"):
+        self.location = location
         self._loader = loader
         self._names = tuple(names)
         self._cache: dict[str, DataFrame] = {}
@@ -133,9 +158,17 @@ class Tables(Mapping[str, DataFrame]):
 
 def load_tables(
     spark: SparkSession,
-    location: str,
+    location: str | Tables,
     fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
+    options: Mapping[str, Mapping[str, str]] | None = None,
 ) -> Tables:
-    """All source tables under ``location``, each read with its declared schema."""
-    return Tables(lambda name: read_source(spark, name, location, fmt, options), SOURCE_SCHEMAS)
+    """All source tables under ``location``, each read with its declared schema.
+
+    ``options`` holds the read options of each table by its name, such as the
+    column that splits a relational read. Ready tables are returned as they
+    are, so every job also accepts them in place of a location.
+    """
+    if isinstance(location, Tables):
+        return location
+    by_table = dict(options or {})
+    return Tables(lambda name: read_source(spark, name, location, fmt, by_table.get(name)), SOURCE_SCHEMAS, location)

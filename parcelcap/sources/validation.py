@@ -6,17 +6,17 @@ labelled with the check, to ``<quarantine>/<table>`` partitioned by check,
 and the counts are read back from that table. Checks on one column carry
 its name, as ``bad_json:shop_order.metadata``. A quarantined row is a
 distinct row with ``copies``, the number of failing rows it stands for
-(for exact repeats, its extra copies), so each table is shuffled once as
-distinct rows instead of once per check.
+(for exact repeats, its extra copies). Whole rows are shuffled once per table.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelcap import functions as X
 from parcelcap.operators.joins import checked_broadcast
 from parcelcap.schemas import SOURCE_SCHEMAS
 from parcelcap.session import checkpointed
@@ -44,20 +44,15 @@ def check_names(table: str) -> list[str]:
 def failing_rows(tables: Tables, table: str) -> DataFrame:
     """All failing rows of ``table`` with ``check_name`` and ``copies``.
 
-    The table is aggregated once by all its columns (partial aggregation
-    per task, so copies collapse before the shuffle). Key totals come from
-    a second, smaller aggregation joined back on the key, and each
-    reference check is a left join against the referenced keys. Every
-    distinct row then carries the list of checks it fails, exploded in one
-    pass, so the data flows through the plan once for all checks.
+    Rows are dealt once, by the table's key; copies and repeated keys are then
+    counted where they lie. A reference is checked on its distinct non-null
+    values alone, and only rows with a missing one are fetched.
     """
     df = tables[table]
     cols = df.columns
     key = cols[0]
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    totals = distinct.groupBy(key).agg(F.sum("_n").alias("_key_rows")).withColumnRenamed(key, "_key")
-    rows = distinct.join(totals, distinct[key].eqNullSafe(totals["_key"]), "left").drop("_key")
-
+    dealt = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = dealt.withColumn("_key_rows", F.sum("_n").over(Window.partitionBy(key)))
     n = F.col("_n")
 
     def check(failed, name: str, copies) -> F.Column:
@@ -69,20 +64,18 @@ def failing_rows(tables: Tables, table: str) -> DataFrame:
         check(n > 1, "exact_repeat", n - 1),
     ]
     for c in JSON_COLUMNS.get(table, ()):
-        bad = F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()
-        checks.append(check(bad, f"bad_json:{table}.{c}", n))
+        checks.append(check(~X.valid_json(c), f"bad_json:{table}.{c}", n))
+    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    exploded = rows.select(*cols, F.explode(failed).alias("_check"))
+    out = exploded.select(*cols, F.col("_check.name").alias("check_name"), F.col("_check.copies").alias("copies"))
     for (t, c), (ref_table, ref_key) in REFERENCES.items():
         if t != table:
             continue
-        found = f"_found_{c}"
-        keys = tables[ref_table].select(F.col(ref_key).alias(c)).distinct().withColumn(found, F.lit(True))
-        if ref_table in ("location_sector", "shop"):
-            keys = checked_broadcast(keys)
-        rows = rows.join(keys, c, "left")
-        checks.append(check(F.col(c).isNotNull() & F.col(found).isNull(), f"dangling_ref:{t}.{c}", n))
-    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    exploded = rows.select(*cols, F.explode(failed).alias("_check"))
-    return exploded.select(*cols, F.col("_check.name").alias("check_name"), F.col("_check.copies").alias("copies"))
+        keys = tables[ref_table].select(F.col(ref_key).alias(c))
+        missing = checkpointed(df.where(F.col(c).isNotNull()).select(c).distinct().join(keys, c, "left_anti"))
+        dangling = df.join(checked_broadcast(missing), c, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        out = out.unionByName(dangling.withColumn("check_name", F.lit(f"dangling_ref:{t}.{c}")))
+    return out
 
 
 def _check_table(spark: SparkSession, tables: Tables, table: str, quarantine: str) -> list[tuple]:

@@ -1,160 +1,61 @@
-"""Structured Streaming jobs over arriving timetable rows.
-
-Timetable rows arrive as Parquet files in a landing folder; items, orders,
-shops, sectors and containers are static lookups joined to each
-micro-batch. Repeated rows are dropped by a streaming deduplication whose
-state is bounded by an event-time watermark. Results are kept as complete
-aggregates and written by ``foreachBatch`` in overwrite mode, so replaying a
-micro-batch after a restart rewrites the same table: the checkpoint
-location records progress, and nothing is lost or counted twice.
+"""Jobs over timetable rows that arrive as a stream.
+
+Arriving rows are landed, as they are, in a kept table. Spark's file sink and
+its checkpoint put every arrived file there exactly once, also across restarts.
+The batch rules then read the kept table, so a row counts however late or out
+of order it arrives, copies count once, and one kept table answers for the run
+instant of any night. Items, orders and containers are joined once per answer,
+not with every arriving batch.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelcap import functions as X
 from parcelcap.config import RunConfig
-from parcelcap.operators.joins import checked_broadcast
-from parcelcap.plans import facts as FX
-from parcelcap.plans.demand import not_deferred_rule, open_timetable_rule
+from parcelcap.plans import demand, shifts
 from parcelcap.schemas import SOURCE_SCHEMAS
 from parcelcap.sources.tables import Tables
 
-BACKLOG_COUNTS = "area STRING, day STRING, deliveries BIGINT"
-SHIFT_TOTALS = (
-    "date DATE, area STRING, user_id BIGINT, color STRING, deliveries BIGINT, group_rows BIGINT, "
-    "first_out TIMESTAMP_NTZ, last_done TIMESTAMP_NTZ"
-)
+TIMETABLE = "item_timetable"
 
 
-def timetable_stream(spark: SparkSession, folder: str, file_pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Timetable rows arriving as Parquet files under ``folder`` (optionally
-    only files matching ``file_pattern``), read with the declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["item_timetable"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+def timetable_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Timetable rows arriving as Parquet at ``path``: one file, or a folder of
+    files with any names."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[TIMETABLE])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
-
-
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    # Spark takes a plain path for a folder; as a pattern it may also be a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
-    return write
 
-
-def _run(stream: DataFrame, output: str, checkpoint: str) -> None:
+def land(stream: DataFrame, kept: str, checkpoint: str) -> DataFrame:
+    """Bring the kept table up to everything that has arrived, and read it."""
+    spark = stream.sparkSession
     query = (
-        stream.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_sink(output))
-        .trigger(availableNow=True)
-        .start()
+        stream.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).option("path", kept)
+        .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(SOURCE_SCHEMAS[TIMETABLE]).parquet(kept)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], SOURCE_SCHEMAS[TIMETABLE])
 
 
-def backlog_stream_plan(stream: DataFrame, tables: Tables, config: RunConfig) -> DataFrame:
-    """Streaming plan: open parcels per (area, day) from arriving rows.
-
-    Only rows created in the backlog window are kept, so the deduplication
-    state never holds more than that window of items.
-    """
-    rows = (
-        stream.filter(open_timetable_rule(config))
-        .withColumn("_event", X.utc_instant(FX.CREATED))
-        .withWatermark("_event", f"{config.backlog_hours} hours")
-        .dropDuplicates(["shipping_item_id", "_event"])
-        .select(F.col("shipping_item_id").alias("id"))
-    )
-    orders = tables["shop_order"].filter(
-        F.col("shop_id").isNotNull() & ~F.col("shop_id").isin(*config.internal_shops) & not_deferred_rule(config)
-    ).select(F.col("id").alias("order_id"), "shop_id")
-    shops = checked_broadcast(
-        tables["shop"].filter(~F.col("id").isin(*config.internal_shops)).select(F.col("id").alias("shop_id"))
-    )
-    sectors = checked_broadcast(tables["location_sector"].select(F.col("id").alias("designated_sector_id"), "code"))
-    items = tables["shipping_item"].select("id", "uuid", "order_id", "designated_sector_id")
-    joined = (
-        rows.join(items, "id")
-        .join(orders, "order_id")
-        .join(shops, "shop_id")
-        .join(sectors, "designated_sector_id", "left")
-        .select("uuid", X.area_of("code").alias("area"), F.lit(config.calendar.run_day).alias("day"))
-    )
-    return (
-        joined.filter(F.col("area").isNotNull())
-        .groupBy("area", "day")
-        .agg(F.count("uuid").alias("deliveries"))
-    )
-
-
-def open_backlog_stream(
-    spark: SparkSession, stream: DataFrame, tables: Tables, config: RunConfig, output: str, checkpoint: str
-) -> DataFrame:
-    """Run the backlog stream over everything that has arrived and return
-    the current counts per (area, day)."""
-    _run(backlog_stream_plan(stream, tables, config), output, checkpoint)
-    return _read_or_empty(spark, output, BACKLOG_COUNTS)
+def _with_arrived(tables: Tables, arrived: DataFrame) -> Tables:
+    return Tables(lambda name: arrived if name == TIMETABLE else tables[name], SOURCE_SCHEMAS)
 
 
-def shift_stream_plan(stream: DataFrame, tables: Tables, config: RunConfig, late_days: int = 3) -> DataFrame:
-    """Streaming plan: shift group totals from arriving rows that pass the
-    training item rules. A row may arrive up to ``late_days`` days behind
-    the newest departure already seen (the watermark delay); copies within
-    that window are dropped by the deduplication state, and rows older than
-    the watermark are dropped as late."""
-    rows = (
-        stream.filter(FX.training_item_rule(config))
-        .withColumn("_event", X.utc_instant(FX.DEPARTURE))
-        .withWatermark("_event", f"{late_days} days")
-        .dropDuplicates(["shipping_item_id", "_event"])
-        .select(F.col("shipping_item_id").alias("id"), FX.DEPARTURE, FX.COMPLETION)
-    )
-    sectors = FX.sector_lookup(tables, config)
-    items = tables["shipping_item"].select("id", "tracking_number", "designated_sector_id", "shipping_container_id")
-    containers = tables["shipping_container"].select(
-        F.col("id").alias("shipping_container_id"), "user_id", F.col("container_class").alias("color")
-    )
-    facts = rows.join(items, "id").join(sectors, "designated_sector_id").join(containers, "shipping_container_id")
-    return facts.groupBy(
-        X.local_date(FX.DEPARTURE, config.utc_offset_hours).alias("date"), "area", "user_id", "color"
-    ).agg(
-        F.count("tracking_number").alias("deliveries"),
-        F.count(F.lit(1)).alias("group_rows"),
-        F.min(FX.DEPARTURE).alias("first_out"),
-        F.max(FX.COMPLETION).alias("last_done"),
-    )
+def open_backlog_stream(stream: DataFrame, tables: Tables, config: RunConfig, kept: str, checkpoint: str) -> DataFrame:
+    """Open parcels per (area, day) at the run instant, from all rows that have arrived."""
+    arrived = _with_arrived(tables, land(stream, kept, checkpoint))
+    return demand.backlog_volume(demand.open_backlog(arrived, config))
 
 
-def shift_durations_stream(
-    spark: SparkSession, stream: DataFrame, tables: Tables, config: RunConfig, output: str, checkpoint: str
-) -> DataFrame:
-    """Run the shift stream over everything that has arrived and return the
-    shift groups with their derived columns."""
-    _run(shift_stream_plan(stream, tables, config), output, checkpoint)
-    totals = _read_or_empty(spark, output, SHIFT_TOTALS)
-    seconds = X.seconds_between("first_out", "last_done")
-    return totals.select(
-        "date",
-        "area",
-        "user_id",
-        "color",
-        X.weekday_name("date").alias("day"),
-        F.col("deliveries").cast("long").alias("deliveries"),
-        F.col("group_rows").cast("long").alias("group_rows"),
-        seconds.alias("deliveries_time"),
-        X.per_item(seconds, "group_rows").alias("time_per_delivery"),
-    )
+def shift_durations_stream(stream: DataFrame, tables: Tables, config: RunConfig, kept: str, checkpoint: str) -> DataFrame:
+    """Shift group totals from all rows that have arrived."""
+    return shifts.shift_durations(_with_arrived(tables, land(stream, kept, checkpoint)), config)

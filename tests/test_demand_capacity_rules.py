@@ -121,3 +121,9 @@ def test_known_categories_keep_unfiltered_areas_and_drop_unseen(spark):
     days = spark.createDataFrame([("monday", 0)], "day STRING, code INT")
     got = [(r.area, r.day) for r in capacity.scorable_backlog_volume(vol, areas, days).collect()]
     assert got == [("A", "monday")]
+
+
+def test_couriers_needed_rounds_up(spark):
+    rows = [("A", "monday", 40, 20), ("B", "monday", 41, 20), ("C", "monday", 5, 0), ("D", "monday", 5, -3), ("E", "monday", 0, 9)]
+    report = spark.createDataFrame(rows, "area string, day string, deliveries long, max_shipping long")
+    assert [r.couriers for r in capacity.couriers_needed(report).orderBy("area").collect()] == [2, 3, None, None, 0]

@@ -105,3 +105,12 @@ def test_encode_then_decode_gives_back_the_text(spark):
     assert [(r.area, r.code) for r in vocab.orderBy("code").collect()] == [("AR", 0), ("FW_", 1), ("ar", 2)]
     back = decode(encode(df, vocab, "area", "area_code").drop("area"), vocab, "area_code", "area")
     assert sorted(r.area for r in back.collect()) == ["AR", "AR", "FW_", "ar"]
+
+
+def test_only_whole_json_values_are_valid(spark):
+    texts = {"[12]": True, "[12] x": False, '{"a":1,"a":2}': True, '{"a":1} x': False, '{"a":1': False, "": False, "[]": True, '{"a":"]}"}': True, "[1],[2]": False, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.v for r in df.select("t", X.valid_json("t").alias("v")).collect()} == texts
+    read = df.select(X.first_sector_id("t").alias("first"), X.json_text("t", "a").alias("a"), "t").collect()
+    assert {r.t: r.first for r in read if r.first is not None} == {"[12]": 12}
+    assert {r.t for r in read if r.a is not None} == {'{"a":1,"a":2}', '{"a":"]}"}'}

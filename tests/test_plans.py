@@ -55,3 +55,19 @@ def test_only_used_item_columns_are_read(spark):
 def test_sector_lookup_is_broadcast(spark):
     text = plan_text(jobs.training_shifts(spark, source_dir("sf0.01")))
     assert "BroadcastHashJoin" in text
+
+
+def test_summary_reads_saved_datasets(spark):
+    from parcelcap.plans.run import run_summary
+
+    run = jobs.daily(spark, source_dir("sf0.01"))
+    text = plan_text(run_summary(run, run.training_shifts))
+    assert "Scan ExistingRDD" in text and "shipping_item" not in text and "item_timetable" not in text
+
+
+def test_ingest_checks_deal_whole_rows_once(spark):
+    from parcelcap.sources.tables import load_tables
+    from parcelcap.sources.validation import failing_rows
+
+    text = plan_text(failing_rows(load_tables(spark, source_dir("sf0.01")), "item_timetable"))
+    assert text.count("Arguments: hashpartitioning") == 1

@@ -12,12 +12,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from parcelcap import jobs
 from parcelcap.config import DEFAULT_CONFIG as CFG
-from parcelcap.plans import availability, demand, history, shifts
-from parcelcap.schemas import PUBLISHED_REPORT, REPORT, SOURCE_TABLES
+from parcelcap.plans import availability, history, shifts
+from parcelcap.schemas import PUBLISHED_REPORT, REPORT, SOURCE_SCHEMAS, SOURCE_TABLES
 from parcelcap.sources import validation
 from parcelcap.sources.report import format_report, write_report
-from parcelcap.sources.tables import SourceSchemaError, load_tables, read_source
+from parcelcap.sources.tables import SourceSchemaError, check_schema, load_tables, read_source, safely_cast
 from parcelcap.streaming import timetable as streaming
 
 from conftest import assert_same_rows, source_dir
@@ -120,62 +121,76 @@ def test_backfill_run_equals_the_run_itself(spark):
         assert_same_rows(part.reset_index(drop=True), alone)
 
 
-def _landing(spark, path: str, pieces: int) -> tuple[str, list[pd.DataFrame]]:
-    """Copy the timetable into ``pieces`` files of a new landing folder; the
-    last piece repeats rows of the first."""
-    folder = os.path.join(scratch(), "landing")
-    tt = load_tables(spark, path)["item_timetable"].toPandas()
-    chunks = [tt.iloc[i::pieces] for i in range(pieces)]
-    chunks.append(chunks[0].head(50))
-    for i, chunk in enumerate(chunks):
-        spark.createDataFrame(chunk, load_tables(spark, path)["item_timetable"].schema).coalesce(1).write.parquet(
-            os.path.join(folder, f"part{i:02d}"))
-    return folder, chunks
-
-
-def test_backlog_stream_equals_batch_and_survives_restart(spark):
-    path = source_dir("sf0.01")
-    tables = load_tables(spark, path)
-    folder, _ = _landing(spark, path, 3)
-    out, ck = os.path.join(scratch(), "out"), os.path.join(scratch(), "ck")
-    stream = streaming.timetable_stream(spark, folder + "/*", max_files=1)
-    got = streaming.open_backlog_stream(spark, stream, tables, CFG, out, ck).toPandas()
-    batch = demand.backlog_volume(demand.open_backlog(tables, CFG)).toPandas()
-    assert_same_rows(got, batch)
-    # A restart with the same checkpoint and nothing new leaves the counts.
-    again = streaming.open_backlog_stream(spark, streaming.timetable_stream(spark, folder + "/*", max_files=1),
-                                          tables, CFG, out, ck).toPandas()
-    assert_same_rows(again, batch)
-
-
-def test_shift_stream_equals_batch_groups(spark):
-    path = source_dir("sf0.01")
-    tables = load_tables(spark, path)
-    folder, _ = _landing(spark, path, 4)
-    out, ck = os.path.join(scratch(), "out"), os.path.join(scratch(), "ck")
-    stream = streaming.timetable_stream(spark, folder + "/*", max_files=2)
-    got = streaming.shift_durations_stream(spark, stream, tables, CFG, out, ck).toPandas()
-    assert_same_rows(got, shifts.shift_durations(tables, CFG).toPandas())
+def test_rerun_with_an_empty_result_clears_its_date(spark):
+    from builders import shift_items, tables
 
+    items, rows = shift_items(100, 20, 1, 10, "2024-05-01 17:30:00", "2024-05-01 19:00:00")
+    later, later_rows = shift_items(200, 20, 1, 10, "2024-05-03 17:30:00", "2024-05-03 19:00:00")
+    fixed = {"location_sector": [(1, "A1", 1)], "shipping_container": [(10, 1, "W")], "shipping_item": items + later}
+    path, day = os.path.join(scratch(), "history"), dt.date(2024, 5, 3)
+    before = tables(spark, item_timetable=rows + later_rows, **fixed)
+    assert [r.date.day for r in history.shift_history_upsert(spark, before, path, day, CFG).orderBy("date").collect()] == [1, 3]
+    after = tables(spark, item_timetable=later_rows, **fixed)
+    got = history.shift_history_upsert(spark, after, path, day, CFG, rerun_from=dt.date(2024, 5, 1))
+    assert [r.date.day for r in got.collect()] == [3]
+
+
+def test_history_resumes_at_the_first_unfinished_date(spark):
+    days = [dt.date(2024, 5, d) for d in range(1, 6)]
+    existing = spark.createDataFrame([(days[0], True), (days[1], False), (days[2], True)], "date date, finished boolean")
+    assert history.first_unfinished(existing, "date", days[0], days[4]) == days[1]
+    assert history.first_unfinished(None, "date", days[0], days[4]) == days[0]
+    assert history.first_unfinished(existing, "date", days[2], days[2]) == days[3]
+
+
+STREAM_TABLES = ("shipping_item", "shop_order", "shop", "location_sector", "shipping_container")
+
+
+def _folder_source(spark, files: int) -> tuple[str, pd.DataFrame]:
+    """A copy of the source whose timetable is still an empty folder, and its rows in random order."""
+    source, target = source_dir("sf0.01"), scratch()
+    for name in STREAM_TABLES:
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+    return target, spark.read.parquet(f"{source}/item_timetable.parquet").orderBy(F.rand(3)).toPandas()
+
+
+@pytest.mark.parametrize("job, batch_job", [("open_backlog_stream", "backlog_volume"), ("shift_durations_stream", "shift_durations")])
+def test_streams_equal_batch_however_rows_arrive(spark, job, batch_job):
+    stream, batch = getattr(jobs, job), getattr(jobs, batch_job)
+    single = source_dir("sf0.01")
+    assert_same_rows(stream(spark, single).toPandas(), batch(spark, single).toPandas())
+    target, rows = _folder_source(spark, 4)
+    for part in range(4):
+        # Rows arrive out of order, some of them again, in files of Spark's own naming.
+        arriving = pd.concat([rows.iloc[part::4], rows.iloc[:50]])
+        spark.createDataFrame(arriving, SOURCE_SCHEMAS["item_timetable"]).coalesce(1).write.mode("append").parquet(f"{target}/item_timetable.parquet")
+        if part in (0, 3):
+            assert_same_rows(stream(spark, target).toPandas(), batch(spark, target).toPandas())
+    # A restart with nothing new, and the next night over the same kept table.
+    assert_same_rows(stream(spark, target).toPandas(), batch(spark, target).toPandas())
+    next_night = CFG.with_as_of(CFG.as_of + dt.timedelta(days=1))
+    assert_same_rows(stream(spark, target, next_night).toPandas(), batch(spark, target, next_night).toPandas())
+
+
+def test_one_file_for_each_batch(spark):
+    target, rows = _folder_source(spark, 3)
+    path = f"{target}/item_timetable.parquet"
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["item_timetable"]).repartition(6).write.parquet(path)
+    arriving = streaming.timetable_stream(spark, path, max_files=1)
+    tables = load_tables(spark, target)
+    got = streaming.shift_durations_stream(arriving, tables, CFG, os.path.join(scratch(), "kept"), scratch())
+    assert_same_rows(got.toPandas(), shifts.shift_durations(tables, CFG).toPandas())
+
+
+def test_relational_types_are_cast_when_safe(spark):
+    declared = SOURCE_SCHEMAS["location_sector"]
+    near = spark.createDataFrame([(1, "A1", True)], "id int, code string, allowed boolean")
+    assert safely_cast(near, declared).schema.simpleString() == declared.simpleString()
+    far = spark.createDataFrame([("1", "A1", 1.5)], "id string, code string, allowed double")
+    with pytest.raises(SourceSchemaError):
+        check_schema("location_sector", safely_cast(far, declared).schema, declared)
 
-def test_shift_stream_accepts_rows_up_to_three_days_late(spark):
-    from builders import shift_items, tables
 
-    a_items, a_tt = shift_items(100, 20, 1, 10, "2024-05-01 17:30:00", "2024-05-01 19:00:00")
-    b_items, b_tt = shift_items(200, 20, 1, 11, "2024-05-04 17:30:00", "2024-05-04 19:00:00")
-    c_items, c_tt = shift_items(300, 20, 1, 12, "2024-05-02 17:30:00", "2024-05-02 19:00:00")
-    t = tables(spark, location_sector=[(1, "A1", 1)], shipping_item=a_items + b_items + c_items,
-               shipping_container=[(10, 1, "W"), (11, 2, "W"), (12, 3, "W")])
-    land, out, ck = scratch(), os.path.join(scratch(), "out"), os.path.join(scratch(), "ck")
-    schema = t["item_timetable"].schema
-
-    def arrive(rows, name):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(land, name))
-        stream = streaming.timetable_stream(spark, land + "/*")
-        got = streaming.shift_durations_stream(spark, stream, t, CFG, out, ck).collect()
-        return sorted((r.user_id, r.group_rows) for r in got)
-
-    assert arrive(a_tt, "p0") == [(1, 20)]
-    assert arrive(b_tt, "p1") == [(1, 20), (2, 20)]
-    # Copies of the first bag arrive again, with a bag two days behind the newest.
-    assert arrive(a_tt[:5] + c_tt, "p2") == [(1, 20), (2, 20), (3, 20)]
+def test_jobs_accept_ready_tables(spark):
+    path = source_dir("sf0.001")
+    assert_same_rows(jobs.daily_roster(spark, load_tables(spark, path)).toPandas(), jobs.daily_roster(spark, path).toPandas())
