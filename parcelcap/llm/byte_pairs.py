@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame
 from parcelcap.llm.tables import pieces, text_or_empty
 
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Text whose new words are encoded together.
+LEARNED_BYTES = 16 << 20
 
 #: Unicode white space, as the tokenizer's rules see it.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -128,24 +130,32 @@ class BytePairs:
         ids = tokens[left].astype("<u4").tobytes()
         return [ids[a:b] for a, b in zip([0, *counts[:-1].tolist()], counts.tolist(), strict=True)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """One array of ids for each text."""
-        parts = [
-            [[part] if part in self.special else _STRETCH.findall(part) for part in self._split.split(text)]
-            if self._split and self._split.search(text) else [_STRETCH.findall(text)]
-            for text in texts
-        ]
+    def _stretches(self, text: str) -> list[str]:
+        if not any(token in text for token in self.special):
+            return _STRETCH.findall(text)
+        parts = self._split.split(text)
+        return [stretch for part in parts for stretch in ([part] if part in self.special else _STRETCH.findall(part))]
+
+    def learn(self, texts: Iterable[str]) -> None:
+        """Encode every word of these texts that is not remembered, all at once."""
         known = self._known
         if len(known) > REMEMBERED_WORDS or not known:
             known.clear()
             known.update((token, np.array([number], "<u4").tobytes()) for token, number in self.special.items())
-        new = {stretch: None for text in parts for part in text for stretch in part if stretch not in known}
-        split = {stretch: [word.encode("utf-8", "replace") for word in _WORD.findall(stretch)] for stretch in new}
-        words = list({word for found in split.values() for word in found})
-        made = dict(zip(words, self.encode_words(words), strict=True))
-        for stretch, found in split.items():
-            known[stretch] = b"".join(map(made.__getitem__, found))
-        return [np.frombuffer(b"".join(known[stretch] for part in text for stretch in part), "<u4") for text in parts]
+        new: set[str] = set()
+        for text in texts:
+            new.update(self._stretches(text))
+        new.difference_update(known)
+        words = {word for stretch in new for word in _WORD.findall(stretch)}
+        words.difference_update(known)
+        ordered = list(words)
+        known.update(zip(ordered, self.encode_words([word.encode("utf-8", "replace") for word in ordered]), strict=True))
+        for stretch in new.difference(words):
+            known[stretch] = b"".join(map(known.__getitem__, _WORD.findall(stretch)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text whose words were learned."""
+        return np.frombuffer(b"".join(map(self._known.__getitem__, self._stretches(text))), "<i4")
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are not valid UTF-8 become replacement characters."""
@@ -162,11 +172,14 @@ def encode_texts(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     """(identifier, ids) of every document; ``tokenizer`` is a file that every executor can read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            made = byte_pairs(tokenizer).encode(batch.column(1).to_pylist())
-            bounds = np.cumsum([0, *map(len, made)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(made).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_column, "ids"])
+        coder = byte_pairs(tokenizer)
+        for learned in pieces(batches, LEARNED_BYTES):
+            coder.learn(text.as_py() for text in learned.column(1))
+            for batch in pieces(iter([learned]), 2 << 20):
+                made = [coder.encode(text.as_py()) for text in batch.column(1)]
+                bounds = np.cumsum([0, *map(len, made)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(made)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_column, "ids"])
 
     given = documents.select(documents[id_column], text_or_empty(documents, text_column).alias("text"))
     return given.mapInArrow(run, f"`{id_column}` {given.schema[0].dataType.simpleString()}, ids array<int>")
@@ -176,7 +189,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id")
     """(identifier, ids, text) of token ids; null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, 4 << 20):
             texts = [byte_pairs(tokenizer).decode(ids.as_py() or []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_column, "ids", "text"])
 

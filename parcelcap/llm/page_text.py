@@ -180,10 +180,11 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
 
 def tag_costs(pages: DataFrame, most: int = TRAINING_PAGES, html_column: str = "html") -> dict[str, float]:
     """Costs learned from at most ``most`` pages that mark their article."""
-    html = pages[html_column]
-    order = F.xxhash64(html)
-    rows = pages.where(html.contains("<article")).select(order.alias("order"), html.alias("html")).orderBy("order").limit(most).collect()
-    return learned_costs([row.html for row in rows])
+    marked = pages.where(pages[html_column].contains("<article")).select(F.xxhash64(html_column).alias("order"), F.col(html_column).alias("html"))
+    # The hashes are ranked alone, so only the chosen pages leave the executors.
+    last = marked.select("order").distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
+    rows = marked.where(F.col("order") <= last).dropDuplicates(["order"]).collect() if last is not None else []
+    return learned_costs([row.html for row in sorted(rows, key=lambda row: row.order)])
 
 
 def extract_text(pages: DataFrame, costs: dict[str, float], html_column: str = "html") -> DataFrame:
