@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelcap.config import DEFAULT_CONFIG, RunConfig
 from parcelcap.ml import duration_model as DM
-from parcelcap.plans import availability, capacity, demand, facts, monitoring, shifts, training
+from parcelcap.plans import assignment, availability, capacity, demand, facts, monitoring, replay, shifts, training
 from parcelcap.plans.run import DailyRun, dataset_preview as _dataset_preview, run_summary as _run_summary
 from parcelcap.operators.ranking import positioned
 from parcelcap.plans import history
@@ -391,6 +391,46 @@ def couriers_needed(spark: SparkSession, source: str, config: Config = DEFAULT_C
     return capacity.couriers_needed(daily(spark, source, config).ratio_report)
 
 
+def parcel_assignment(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Today's backlog dealt to the couriers on today's roster, within capacity."""
+    return assignment.parcel_assignment(load_tables(spark, source), checkpointed(daily(spark, source, config).ratio_report), config)
+
+
+def backlog_exclusion_audit(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Why each undelivered parcel does or doesn't count in the capacity report."""
+    run = daily(spark, source, config)
+    covered = demand.covered_areas(run.daily_roster, config)
+    return assignment.backlog_exclusion_audit(run.tables, run.area_rates, run.weekday_vocabulary, covered, config)
+
+
+# Were the reports right? -----------------------------------------------------
+
+def _kept_reports(spark: SparkSession, tables: Tables, source: str, config: Config) -> DataFrame:
+    return replay.kept_reports(spark, tables, job_folder(spark, "report_history", source), config)
+
+
+def report_history(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every nightly report by run date, beside what couriers then delivered."""
+    tables = load_tables(spark, source)
+    return replay.report_history(_kept_reports(spark, tables, source, config), tables, config)
+
+
+def capacity_backtest(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Predicted against needed seconds per parcel, by past run and area."""
+    return replay.capacity_backtest(load_tables(spark, source), config)
+
+
+def overload_lateness(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Same-day delivery rate of couriers loaded above and within their capacity."""
+    tables = load_tables(spark, source)
+    return replay.overload_lateness(_kept_reports(spark, tables, source, config), tables, config)
+
+
+def predictor_future_test(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The duration model and plain area rates on days later than any they learned from."""
+    return DM.future_test(busy_area_days(spark, source, config), config)
+
+
 # Sinks, incremental runs and streams --------------------------------------
 
 def publish_capacity_report(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

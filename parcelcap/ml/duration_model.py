@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from parcelcap import functions as X
 from parcelcap.config import BoostingParams, RunConfig
 from parcelcap.operators.ranking import holdout_assignment
-from parcelcap.plans.training import encode
+from parcelcap.plans.training import area_rates, area_vocabulary, encode, training_set_from_totals, weekday_vocabulary
 from parcelcap.session import checkpointed
 
 FEATURES = ("area_code", "day_code", "deliveries")
@@ -233,6 +234,27 @@ def predict_backlog(model: DurationModel, volume: DataFrame) -> DataFrame:
     )
 
 
+def future_test(busy: DataFrame, config: RunConfig) -> DataFrame:
+    """The latest busy area-days, predicted by the duration model and by plain
+    area rates that both learned from earlier dates only.
+
+    The latest fifth of the dates (``config.holdout_fraction``, rounded up) is
+    predicted, outliers included, where area and weekday occur in the cleaned
+    earlier rows. Raises :class:`EmptyTrainingSetError` if none of those is left.
+    """
+    busy = checkpointed(busy)
+    dates = busy.select("date").distinct()
+    later = math.ceil(dates.count() * Fraction(config.holdout_fraction).limit_denominator(10_000))
+    since = dates.orderBy(F.desc("date")).limit(later).agg(F.min("date")).first()[0]
+    earlier = checkpointed(training_set_from_totals(busy.where(F.col("date") < F.lit(since)), config))
+    model, _ = fit_duration_model(earlier, area_vocabulary(earlier), weekday_vocabulary(earlier), config)
+    scored = model.predict_totals(busy.where(F.col("date") >= F.lit(since)), "model_seconds")
+    return scored.join(area_rates(earlier), "area").select(
+        "date", "area", "day", "deliveries", "deliveries_time",
+        (F.col("deliveries") * F.col("rate")).alias("rate_seconds"), "model_seconds",
+    )
+
+
 GRID_VOLUMES = tuple(range(10, 121, 10))
 
 

@@ -60,6 +60,24 @@ def holdout_assignment(
     return ranked.withColumn("holdout", F.col("_rank") <= k).drop("_rank", "_total")
 
 
+def placed_within(df: DataFrame, group: str, key: str, buckets: int = 1024) -> DataFrame:
+    """Add ``place``: a 0-based number without gaps inside each ``group``.
+
+    ``key`` identifies a row. A group of any size is numbered in buckets of its
+    keys' hash, so no task has to hold it whole.
+    """
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group, "_bucket").orderBy(key)
+    return (
+        dealt.join(offsets, [group, "_bucket"])
+        .withColumn("place", F.col("_offset") + F.row_number().over(within) - 1)
+        .drop("_bucket", "_offset")
+    )
+
+
 def positioned(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``position``: the 1-based rank of each row in ascending ``order``
     (which should identify a row).

@@ -74,22 +74,30 @@ def dispatch_first_sector(tables: Tables) -> DataFrame:
     )
 
 
-def daily_roster(tables: Tables, config: RunConfig) -> DataFrame:
-    """Today's active dispatches with class, first sector, rider name and
-    roster area (digits and underscores removed). Identical rows stay."""
-    d = tables["dispatch"].filter(active_dispatch_rule(config))
+def roster_dispatches(tables: Tables, rule: F.Column, config: RunConfig) -> DataFrame:
+    """Dispatches passing ``rule`` with their id, date, status, courier class,
+    rider name and first sector's code. A missing link drops the dispatch."""
+    d = tables["dispatch"].filter(rule)
     schedules = tables["dispatch_schedule"].select(F.col("id").alias("schedule_id"), "rider_id", "bunny_color")
     accounts = tables["rider_account"].select(F.col("id").alias("rider_id"))
     profiles = tables["rider_profile"].select(F.col("user_id").alias("rider_id"), "fullname")
-    joined = (
-        d.select("schedule_id", "requested_date", "dispatch_status", X.first_sector_id("sector_list").alias("sector_id"))
+    return (
+        d.select(
+            F.col("id").alias("dispatch_id"), "schedule_id", "requested_date", "dispatch_status",
+            X.first_sector_id("sector_list").alias("sector_id"),
+        )
         .join(schedules, "schedule_id")
         .filter(active_type_rule(config))
         .join(accounts, "rider_id")
         .join(profiles, "rider_id")
         .join(_sector_codes(tables), "sector_id")
     )
-    return joined.select(
+
+
+def daily_roster(tables: Tables, config: RunConfig) -> DataFrame:
+    """Today's active dispatches with class, first sector, rider name and
+    roster area (digits and underscores removed). Identical rows stay."""
+    return roster_dispatches(tables, active_dispatch_rule(config), config).select(
         F.col("requested_date").alias("date"),
         F.col("bunny_color").alias("type"),
         "code",
@@ -154,12 +162,19 @@ def open_items(tables: Tables, config: RunConfig, apply_deferral: bool = True) -
     """
     tt = tables["item_timetable"].filter(open_timetable_rule(config))
     tt = FX.unique_timetable(tt).select(F.col("shipping_item_id").alias("id"))
-    orders = tables["shop_order"].filter(
-        F.col("shop_id").isNotNull() & ~F.col("shop_id").isin(*config.internal_shops)
-    )
+    orders = tables["shop_order"]
     if apply_deferral:
         orders = orders.filter(not_deferred_rule(config))
-    orders = orders.select(F.col("id").alias("order_id"), "shop_id")
+    return external_items(tables, tt, orders, config)
+
+
+def external_items(tables: Tables, timetable: DataFrame, orders: DataFrame, config: RunConfig) -> DataFrame:
+    """Items in ``timetable`` (one row per item ``id``) whose order is in
+    ``orders`` and comes from an existing, non-internal shop, with the code of
+    their sector. Columns of both inputs stay."""
+    orders = orders.filter(
+        F.col("shop_id").isNotNull() & ~F.col("shop_id").isin(*config.internal_shops)
+    ).withColumnRenamed("id", "order_id")
     shops = checked_broadcast(
         tables["shop"].filter(~F.col("id").isin(*config.internal_shops)).select(F.col("id").alias("shop_id"))
     )
@@ -168,7 +183,7 @@ def open_items(tables: Tables, config: RunConfig, apply_deferral: bool = True) -
     )
     items = tables["shipping_item"].select("id", "uuid", "order_id", "designated_sector_id")
     return (
-        items.join(tt, "id")
+        items.join(timetable, "id")
         .join(orders, "order_id")
         .join(shops, "shop_id")
         .join(sectors, "designated_sector_id", "left")

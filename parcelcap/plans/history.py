@@ -33,7 +33,7 @@ from parcelcap.session import checkpointed
 from parcelcap.sources.tables import Tables
 
 
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -47,7 +47,7 @@ def earliest_departure_date(tables: Tables, config: RunConfig) -> dt.date | None
     return row["d"] if row else None
 
 
-def _write_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
+def write_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
     """Replace the partitions of every date from ``first`` to ``last``.
 
     Each date also gets one row with ``finished`` set and nothing else. It makes
@@ -94,13 +94,13 @@ def shift_history_upsert(
     if rerun_from is not None:
         start = rerun_from
     elif earliest is not None:
-        start = first_unfinished(_read_existing(spark, path), "date", earliest, through)
+        start = first_unfinished(read_existing(spark, path), "date", earliest, through)
     else:
         start = None
     if start is not None and start <= through:
         rows = shifts.training_shifts(tables, config.for_departure_dates(start, through))
-        _write_dates(rows, path, "date", start, through)
-    table = _read_existing(spark, path)
+        write_dates(rows, path, "date", start, through)
+    table = read_existing(spark, path)
     if table is None:
         return spark.createDataFrame([], TRAINING_SHIFTS)
     return table.where("not finished").select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_SHIFTS.fields])
@@ -130,7 +130,7 @@ def availability_profile_backfill(
     profile = kept.groupBy("run_date", "area", "day").agg(
         F.median(F.col("available_delivery_time").cast("double")).alias("available_delivery_time")
     )
-    _write_dates(profile, path, "run_date", first_run, last_run)
+    write_dates(profile, path, "run_date", first_run, last_run)
     table = spark.read.parquet(path).where("not finished").filter(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
     return table.select(
         F.col("run_date").cast("date"), *[F.col(f.name).cast(f.dataType) for f in AVAILABILITY_PROFILE.fields]

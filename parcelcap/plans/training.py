@@ -13,12 +13,14 @@ bounded by the sector count times the look-back, whatever the item volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcap import functions as X
 from parcelcap.config import RunConfig
-from parcelcap.operators.cleaning import drop_repeated_keys, iqr_fences, within_fences
+from parcelcap.operators.cleaning import drop_repeated_keys, iqr_fences, iqr_filter
 
 COURIER_DAY = ("date", "user_id")
 
@@ -54,12 +56,13 @@ def rate_fences(busy: DataFrame, config: RunConfig) -> DataFrame:
     return iqr_fences(busy.withColumn("_rate", rate()), "_rate", (), config.iqr_k)
 
 
-def _outlier_passes(busy: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame]:
+def _outlier_passes(busy: DataFrame, config: RunConfig, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Survivors of pass 1 (seconds per parcel) and of pass 2 (total
-    seconds, fences recomputed on the pass-1 survivors)."""
+    seconds, fences recomputed on the pass-1 survivors), each ``by`` group
+    judged on its own."""
     with_rate = busy.withColumn("_rate", rate())
-    pass1 = within_fences(with_rate, "_rate", iqr_fences(with_rate, "_rate", (), config.iqr_k)).drop("_rate")
-    pass2 = within_fences(pass1, "deliveries_time", iqr_fences(pass1, "deliveries_time", (), config.iqr_k))
+    pass1 = iqr_filter(with_rate, "_rate", by, config.iqr_k).drop("_rate")
+    pass2 = iqr_filter(pass1, "deliveries_time", by, config.iqr_k)
     return pass1, pass2
 
 
@@ -74,10 +77,10 @@ def outlier_cascade(busy: DataFrame, config: RunConfig) -> DataFrame:
     )
 
 
-def training_set_from_totals(totals: DataFrame, config: RunConfig) -> DataFrame:
-    """Busy area-days that survive both outlier passes."""
-    _, pass2 = _outlier_passes(busy_area_days(totals, config), config)
-    return pass2.select("date", "area", "day", "deliveries", "deliveries_time")
+def training_set_from_totals(totals: DataFrame, config: RunConfig, by: Sequence[str] = ()) -> DataFrame:
+    """Busy area-days that survive both outlier passes of their ``by`` group."""
+    _, pass2 = _outlier_passes(busy_area_days(totals, config), config, by)
+    return pass2.select(*by, "date", "area", "day", "deliveries", "deliveries_time")
 
 
 def training_set(training_shifts: DataFrame, config: RunConfig) -> DataFrame:
@@ -118,9 +121,9 @@ def decode(df: DataFrame, vocabulary: DataFrame, code_column: str, column: str)
     return df.join(vocab, code_column).drop(code_column)
 
 
-def area_rates(training_set_df: DataFrame) -> DataFrame:
+def area_rates(training_set_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Historical seconds per parcel of each area: its total seconds over
-    its total parcels in the training set."""
-    return training_set_df.groupBy("area").agg(
+    its total parcels in the training set (of each ``by`` group)."""
+    return training_set_df.groupBy(*by, "area").agg(
         X.per_item(F.sum("deliveries_time"), F.sum("deliveries")).alias("rate")
     )

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,22 +69,35 @@ def _local_version(path: str) -> tuple | None:
 
 
 #: Column types that a relational source may deliver in place of a declared one,
-#: because every value of theirs has an exact counterpart.
+#: where every value has an exact counterpart.
 SAFE_CASTS = {
     ("boolean", "int"), ("tinyint", "int"), ("smallint", "int"), ("int", "bigint"), ("smallint", "bigint"),
-    ("decimal(20,0)", "bigint"), ("boolean", "boolean"), ("tinyint", "boolean"), ("timestamp", "timestamp_ntz"),
+    ("decimal(20,0)", "bigint"), ("bigint", "int"), ("tinyint", "boolean"), ("bigint", "boolean"), ("timestamp", "timestamp_ntz"),
 }
 
 
+def _converted(name: str, wanted: T.DataType) -> Column:
+    """A column in its declared type; a value that would change fails the job."""
+    value = F.col(f"`{name}`")
+    if isinstance(wanted, T.TimestampNTZType):
+        # Counted from the epoch, so that the session's time zone takes no part.
+        seconds = (F.unix_micros(value).cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+        return F.lit("1970-01-01").cast(wanted) + F.make_dt_interval(secs=seconds)
+    new = value.try_cast(wanted)
+    same = value.isNull() | F.coalesce(new.cast("decimal(20,0)") == value.cast("decimal(20,0)"), F.lit(False))
+    message = F.concat(F.lit(f"{name} cannot hold "), value.cast("string"))
+    return F.when(same, new).otherwise(F.raise_error(message).cast(wanted))
+
+
 def safely_cast(raw: DataFrame, declared: T.StructType) -> DataFrame:
     """``raw`` with every safely different column in its declared type.
 
-    A value that does not fit its declared type fails the job (ANSI casts);
+    A value without an exact counterpart in its declared type fails the job;
     any other difference is left for :func:`check_schema` to refuse.
     """
     wanted = {f.name: f.dataType for f in declared.fields}
     return raw.select(*(
-        F.col(f.name).cast(wanted[f.name]).alias(f.name)
+        _converted(f.name, wanted[f.name]).alias(f.name)
         if f.name in wanted and (f.dataType.simpleString(), wanted[f.name].simpleString()) in SAFE_CASTS
         else F.col(f.name)
         for f in raw.schema.fields
@@ -172,3 +187,31 @@ def load_tables(
         return location
     by_table = dict(options or {})
     return Tables(lambda name: read_source(spark, name, location, fmt, by_table.get(name)), SOURCE_SCHEMAS, location)
+
+
+def land_tables(extracts: Mapping[str, DataFrame], folder: str) -> Tables:
+    """Relational extracts written to ``folder`` with their declared types.
+
+    The returned tables, or the folder itself, serve every job. A column that
+    cannot be converted without loss is refused.
+    """
+    for name, declared in SOURCE_SCHEMAS.items():
+        landed = safely_cast(extracts[name], declared)
+        check_schema(name, landed.schema, declared)
+        landed.select(*declared.fieldNames()).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return load_tables(extracts["shipping_item"].sparkSession, folder)
+
+
+def column_counts(tables: Tables) -> DataFrame:
+    """Type, rows, non-null and distinct values of every column, to compare a landed table with its source."""
+    parts = []
+    for name, df in tables.items():
+        counts = [
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("landed_type"),
+                F.count(F.lit(1)).alias("row_count"), F.count(f.name).alias("non_null"), F.count_distinct(f.name).alias("distinct_values"),
+            )
+            for f in df.schema.fields
+        ]
+        parts.append(df.agg(F.array(*counts).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)
