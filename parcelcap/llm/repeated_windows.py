@@ -8,7 +8,10 @@ The search is the same for windows of bytes and of words:
 3. If all runs of a minimiser are the same string, they need no comparison.
    Otherwise each distinct string is fetched once and travels whole to the
    other strings of its minimiser, where a ``Judge`` finds the equal windows.
-4. The verdicts go back to every occurrence, and each text loses its share.
+4. A minimiser that is met very often may have more distinct strings than one
+   task should hold. Its strings are cut into their windows instead, which are
+   counted in a distributed aggregation.
+5. The verdicts go back to every occurrence, and each text loses its share.
 
 Copies of a string are counted before any shuffle, so a passage in a third of
 all documents costs one string, not one for each document. Texts travel only
@@ -26,12 +29,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcap.llm.tables import groups_together, pieces, saved, text_or_empty
 from parcelcap.llm.windows import minimiser_runs
 
+#: Runs of one minimiser whose strings may meet in one task.
+MOST_TOGETHER = 1 << 16
+
 #: Finds equal windows among strings that share minimisers: takes a table of
 #: (key, digest, first, copies, count, place, packed) with whole keys, and gives
 #: (row, from, to, first): windows from..to of that row's string occur elsewhere,
@@ -95,7 +101,7 @@ def _runs(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _strings(texts: DataFrame, wanted: DataFrame, windows: Windows) -> DataFrame:
     """The string of each wanted run, fetched from the document it was first seen in."""
-    fields = ["key", "digest", "first", "copies", "count", "place"]
+    fields = ["key", "digest", "first", "copies", "count", "place", "crowded"]
     by_row = wanted.groupBy("seen.id", "seen.submark").agg(F.collect_list(F.struct(*fields, F.col("seen.start").alias("start"))).alias("runs"))
     joined = texts.join(by_row, _same_row(texts, by_row)).select("text", "runs")
 
@@ -114,7 +120,7 @@ def _strings(texts: DataFrame, wanted: DataFrame, windows: Windows) -> DataFrame
             yield pa.RecordBatch.from_arrays([*(columns[name] for name in fields), pa.array(strings, pa.binary())], [*fields, "packed"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(run, f"key long, digest long, first {kind}, copies long, count int, place int, packed binary")
+    return joined.mapInArrow(run, f"key long, digest long, first {kind}, copies long, count int, place int, crowded boolean, packed binary")
 
 
 def _verdicts(strings: DataFrame, judge: Judge) -> DataFrame:
@@ -141,6 +147,38 @@ def _verdicts(strings: DataFrame, judge: Judge) -> DataFrame:
     return dealt.mapInArrow(run, f"key long, digest long, from int, to int, first {kind}")
 
 
+def _verdicts_by_window(strings: DataFrame, windows: Windows) -> DataFrame:
+    """The same verdicts for minimisers with any number of strings: every window is counted by its hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1 << 20):
+            counts = batch.column(4).to_numpy()
+            marks = []
+            for packed, count in zip(batch.column(5), counts.tolist(), strict=True):
+                units = windows.units(packed.as_py())
+                marks += [xxhash.xxh3_64_intdigest(windows.packed(units[at : at + windows.size])) for at in range(count)]
+            rows = np.repeat(np.arange(len(counts)), counts)
+            at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_arrays(
+                [*(column.take(pa.array(rows)) for column in batch.columns[:4]), pa.array(at, pa.int32()), pa.array(np.array(marks, np.uint64).view(np.int64))],
+                ["key", "digest", "first", "copies", "at", "mark"],
+            )
+
+    kind = strings.schema["first"].dataType.simpleString()
+    distinct = strings.dropDuplicates(["key", "digest"]).select("key", "digest", "first", "copies", "count", "packed")
+    each = distinct.mapInArrow(run, f"key long, digest long, first {kind}, copies long, at int, mark long")
+    # Saved, so that the join deals both sides anew and Spark can split a hot window.
+    repeated = saved(
+        each.groupBy("key", "mark").agg(F.sum("copies").alias("met"), F.min("first").alias("first")).where("met > 1").drop("met"),
+        "repeated-windows",
+    )
+    found = each.drop("first").join(repeated, ["key", "mark"])
+    # Neighbouring windows with one first document become one stretch.
+    stretch = F.col("at") - F.row_number().over(Window.partitionBy("key", "digest", "first").orderBy("at"))
+    stretches = found.withColumn("stretch", stretch).groupBy("key", "digest", "first", "stretch")
+    return stretches.agg(F.min("at").alias("from"), (F.max("at") + 1).alias("to")).select("key", "digest", "from", "to", "first")
+
+
 def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool) -> DataFrame:
     """(id, submark, spans): the stretches of units that repeated windows cover.
 
@@ -152,14 +190,22 @@ def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool) -> Data
     keys = saved(
         runs.groupBy("key")
         .agg(F.count(F.lit(1)).alias("met"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("id").alias("key_first"))
-        .where("met > 1").select("key", (F.col("low") == F.col("high")).alias("alike"), "key_first"),
+        .where("met > 1")
+        .select("key", (F.col("low") == F.col("high")).alias("alike"), (F.col("met") > MOST_TOGETHER).alias("crowded"), "key_first"),
         "repeated-minimisers",
     )
     met = saved(runs.join(keys, "key"), "repeated-runs")
-    wanted = met.where("not alike").groupBy("key", "digest", "count", "place").agg(
+    wanted = met.where("not alike").groupBy("key", "digest", "count", "place", "crowded").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "submark", "start")).alias("seen")
     )
-    verdicts = saved(_verdicts(_strings(texts, wanted, windows), windows.judge), "window-verdicts")
+    strings = _strings(texts, wanted, windows)
+    if keys.where("crowded and not alike").isEmpty():
+        verdicts = _verdicts(strings.drop("crowded"), windows.judge)
+    else:
+        strings = saved(strings, "window-strings")
+        together, apart = strings.where("not crowded").drop("crowded"), strings.where("crowded")
+        verdicts = _verdicts(together, windows.judge).unionByName(_verdicts_by_window(apart, windows))
+    verdicts = saved(verdicts, "window-verdicts")
     alike = met.where("alike").select("id", "submark", "start", F.lit(0).alias("from"), F.col("count").alias("to"), F.col("key_first").alias("first"))
     compared = met.where("not alike").join(verdicts, ["key", "digest"]).select("id", "submark", "start", "from", "to", "first")
     found = alike.unionByName(compared)

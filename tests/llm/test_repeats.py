@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from corpora import ODD_TEXTS, prose, table
 
-from parcelcap.llm import windows
+from parcelcap.llm import repeated_windows, windows
 from parcelcap.llm.repeated_bytes import remove_repeated_bytes
 from parcelcap.llm.repeated_passages import remove_repeated_passages
 
@@ -65,6 +65,13 @@ def test_passages(spark, size):
     assert sorted((str(r[0]), *r[1:4], bytes(r[4])) for r in got) == plain(ROWS, size, words, b" ".join, True)
 
 
+@pytest.mark.parametrize("most", [0, 12])
+def test_minimisers_with_too_many_strings_for_one_task(spark, monkeypatch, most):
+    monkeypatch.setattr(repeated_windows, "MOST_TOGETHER", most)
+    test_bytes(spark, 40)
+    test_passages(spark, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(table(spark, [])).count() == 0
     assert remove_repeated_passages(table(spark, [])).count() == 0
