@@ -4,8 +4,12 @@ A page is read as a sequence of words and tags. Words score one point, tags
 cost points, and a linear scan finds the contiguous stretch with the highest
 sum. The costs are learned from labelled pages, those that mark their text with
 an article element: whenever the best stretch of such a page differs from its
-article, the tags that were wrongly crossed grow dearer. Elements that never
-hold article text, such as menus, footers, forms and adverts, are cut out first.
+article, the tags that were wrongly crossed grow dearer.
+
+Menus, footers, forms, adverts and elements with a name that sounds like one cost
+words too: the scan passes over such an element if its text is worth less than
+that, and reads it like any other if it is worth more. So a page whose whole text
+stands in a form, or in a wrapper named after its sidebar, keeps its text.
 
 Null pages count as empty, and a page without text gives an empty text.
 Unclosed and cut-off markup is accepted.
@@ -14,6 +18,7 @@ Unclosed and cut-off markup is accepted.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -26,21 +31,33 @@ from parcelcap.llm.tables import pieces
 #: Labelled pages that the tag costs are learned from, chosen by a hash of the page.
 TRAINING_PAGES = 300
 
-#: Elements without article text, and words in a class or id that say the same.
-_ASIDE = frozenset("head nav footer aside form button select iframe noscript template svg object dialog menu".split())
+#: Elements whose content is never shown as text of the page.
+_HIDDEN = frozenset("head button select iframe noscript template svg object".split())
+#: Elements beside the text, and words in a class or id that say the same.
+_ASIDE = frozenset("nav footer aside dialog menu".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe".split()
 )
+#: Words that leave the meaning of such a name as it is.
+_SHAPES = frozenset("area bar block box button buttons icons item items links list panel posts section signup widget".split())
+#: Words that an element beside the text costs for each word of the text around it,
+#: and the most that a form, or a name of which only a part is listed, costs.
+_ASIDE_COST = 10
+_FORM_COST = 50
+_PART_COST = 5
 #: Elements whose content is not markup.
 _RAW = frozenset("script style textarea title xmp".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_TABLE = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
 _TEXT_HOLDERS = ("article", "main")
+#: Elements with text of their own, whose ids are link targets named after that text.
+_TEXT_BLOCKS = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th pre blockquote caption figcaption".split())
 
 _TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _QUOTE = re.compile(r"=\s*([\"'])")
-_NAMES = re.compile(r"(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>]|$)", re.IGNORECASE) for name in _RAW}
 
 #: A tag (its name, with a slash if it closes) or a text between tags.
@@ -91,34 +108,132 @@ def tokens(html: str) -> Iterator[tuple[str | None, str]]:
             at = start
 
 
-def _is_aside(name: str, attributes: str, in_text: bool) -> bool:
+def _listed(name: str, attributes: str, in_text: bool) -> str | None:
+    """Why an element may be beside the text: hidden, aside, named, form or part (of a name); None if nothing says so."""
+    if name in _HIDDEN:
+        return "hidden"
     if name in _ASIDE or (name == "header" and not in_text):
-        return True
-    if name in _TEXT_HOLDERS or name in ("html", "body") or ("class" not in attributes.lower() and "id" not in attributes.lower()):
-        return False
-    return any(word in _ASIDE_NAMES for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower()))
+        return "aside"
+    found = "form" if name == "form" else None
+    if name in _TEXT_HOLDERS or name in ("html", "body"):
+        return None
+    lower = attributes.lower()
+    for kind, *values in _NAMES.findall(lower) if "class" in lower or "id" in lower else ():
+        if kind == "id" and name in _TEXT_BLOCKS:
+            continue
+        for value in "".join(values).split():
+            words = set(re.findall(r"[a-z]+", value))
+            if words & _ASIDE_NAMES:
+                if words <= _ASIDE_NAMES | _SHAPES:
+                    return "named"
+                found = found or (None if name in _TEXT_BLOCKS else "part")
+    return found
+
+
+class _Listed:
+    """A listed element, with the words outside links in it and in it alone."""
+
+    def __init__(self, why: str | None, parent: int) -> None:
+        self.why, self.parent, self.words, self.kept = why, parent, 0, True
+        self.around = 0
+
+
+def _weigh(elements: list[_Listed]) -> None:
+    """Keep the elements whose words are worth their cost; the first element is the page."""
+    # Forms and partly listed names belong to the text around them.
+    holder = list(range(len(elements)))
+    inside = [element.words for element in elements]
+    for i, element in enumerate(elements[1:], 1):
+        if element.why in ("form", "part"):
+            holder[i] = holder[element.parent]
+        elements[holder[i]].around += element.words
+    elements[0].around += elements[0].words
+    for i in range(len(elements) - 1, 0, -1):
+        element = elements[i]
+        around = elements[holder[element.parent]].around
+        if element.why in ("form", "part"):
+            most = _FORM_COST if element.why == "form" else _PART_COST
+            element.kept = inside[i] >= min(most, around - inside[i])
+        else:
+            least = _FORM_COST if element.why == "aside" else 1
+            element.kept = element.why != "hidden" and inside[i] >= least + _ASIDE_COST * around
+        if element.kept:
+            inside[element.parent] += inside[i]
+    for element in elements[1:]:
+        element.kept = element.kept and elements[element.parent].kept
+
+
+class _Open:
+    """Open elements of a page, each with the listed element around it."""
+
+    def __init__(self) -> None:
+        self.listed = 0
+        self._stack: list[tuple[str, int]] = []
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
+        self._freed = 0
+
+    def last(self, *names: str) -> int:
+        """Where the innermost open element of these names stands; -1 if there is none."""
+        return max((self._places[name][-1] for name in names if self._places[name]), default=-1)
+
+    def _kinds(self, name: str) -> tuple[str, ...]:
+        return (name,) if name in _INLINE or name == "a href" else (name, "any block")
+
+    def start(self, name: str, listed: int) -> None:
+        for kind in self._kinds(name):
+            self._places[kind].append(len(self._stack))
+        self._stack.append((name, self.listed))
+        self.listed = listed
+
+    def end(self, place: int) -> None:
+        """End the element at this place and all elements in it."""
+        while len(self._stack) > place:
+            name, before = self._stack.pop()
+            for kind in self._kinds(name):
+                self._places[kind].pop()
+            self.listed = before if len(self._stack) >= self._freed else 0
+        self._freed = min(self._freed, place)
+
+    def close(self, name: str) -> None:
+        """A closing tag; it reaches neither out of a table cell nor, for inline elements, out of a block."""
+        place = self.last("a", "a href") if name == "a" else self.last(name)
+        bound = self.last("any block") if name in _INLINE else -1 if name in _TABLE else self.last("td", "th", "table")
+        if place >= 0 and place >= bound:
+            self.end(place)
+
+    def free(self) -> None:
+        """From here on no listed element is open."""
+        self.listed, self._freed = 0, len(self._stack)
 
 
 def readable(html: str) -> list[Token]:
-    """The tokens outside elements that never hold article text."""
-    out: list[Token] = []
-    skipped, depth, in_text = None, 0, 0
+    """The tokens outside elements that cost more than their text is worth."""
+    out: list[tuple[int, Token]] = []
+    elements, still_open = [_Listed(None, 0)], _Open()
     for name, text in tokens(html):
-        plain = name.lstrip("/") if name else None
-        if plain in _TEXT_HOLDERS:
-            in_text = max(0, in_text + (1 if name == plain else -1))
+        if name is None:
+            out.append((still_open.listed, (None, unescape(text))))
+            if still_open.last("a href") < 0:
+                elements[still_open.listed].words += len(text.split())
+            continue
+        plain = name.lstrip("/")
+        if name != plain:
+            out.append((still_open.listed, (name, "")))
+            still_open.close(plain)
+            continue
+        in_text = still_open.last(*_TEXT_HOLDERS) >= 0
+        if name in _TEXT_HOLDERS and not in_text:
             # An aside before the text that was never closed ends here.
-            if name == plain and in_text == 1:
-                skipped = None
-        if skipped:
-            if plain == skipped:
-                depth += 1 if name == plain else -1
-                skipped = skipped if depth else None
-        elif name and name == plain and name not in _EMPTY and not text.endswith("/") and _is_aside(name, text, in_text > 0):
-            skipped, depth = name, 1
-        else:
-            out.append((name, unescape(text) if name is None else ""))
-    return out
+            still_open.free()
+        listed = still_open.listed
+        if name not in _EMPTY and name not in _RAW:
+            if not text.endswith("/") and (why := _listed(name, text, in_text)):
+                elements.append(_Listed(why, listed))
+                listed = len(elements) - 1
+            still_open.start("a href" if name == "a" and "href" in text.lower() else name, listed)
+        out.append((listed, (name, "")))
+    _weigh(elements)
+    return [token for i, token in out if elements[i].kept]
 
 
 def _scores(found: list[Token], costs: dict[str, float], usual: float = 0.1) -> list[float]:

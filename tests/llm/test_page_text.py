@@ -26,6 +26,21 @@ def test_only_the_article_stays():
     assert main_text(page(50, body), COSTS) == "\n".join(lines)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="no-sidebar"', 'div class="page has-sidebar"', "form", 'form id="main"', 'div class="notice"'])
+def test_a_wrapper_of_the_whole_text_is_read(wrapper):
+    text = f"<h1>{prose(70, 4)}</h1><p>{prose(71, 60)}</p>"
+    inner = f'{text}<div class="sidebar">Most read</div><form>Name</form>'
+    html = f"<body><nav><a href='/'>Home</a></nav><{wrapper}>{inner}</{wrapper.split()[0]}><footer>All rights</footer></body>"
+    assert main_text(html, COSTS) == f"{prose(70, 4)}\n{prose(71, 60)}"
+    assert main_text(f"<body><{wrapper}><p>Only three words</p></{wrapper.split()[0]}></body>", COSTS) == "Only three words"
+
+
+def test_link_targets_named_after_their_text_stay():
+    body = '<h2 id="related-work">Related work</h2><p id="share-prices">Shares fell</p><section id="social-history"><p>It began in a very small town</p></section>'
+    lines = [prose(50, 4), prose(50, 40), "Related work", "Shares fell", "It began in a very small town", prose(51, 3)]
+    assert main_text(page(50, body), COSTS) == "\n".join(lines)
+
+
 def test_unclosed_and_cut_markup():
     whole = page(60)
     for end in range(0, len(whole), 7):
