@@ -52,6 +52,16 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _TABLE = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
 _TEXT_HOLDERS = ("article", "main")
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements whose closing tag may be left out: an opening tag ends the open elements
+#: of the first names, unless one of the second names was opened in between.
+_ENDS = (
+    {"li": (("li",), ("ul", "ol", "menu"))}
+    | dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",)))
+    | dict.fromkeys(("td", "th"), (("td", "th"), ("table",)))
+    | {"tr": (("tr",), ("table",))}
+    | dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",)))
+)
 #: Elements with text of their own, whose ids are link targets named after that text.
 _TEXT_BLOCKS = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th pre blockquote caption figcaption".split())
 
@@ -201,6 +211,17 @@ class _Open:
         if place >= 0 and place >= bound:
             self.end(place)
 
+    def make_way(self, name: str) -> None:
+        """End the elements that an opening tag ends where their closing tags were left out."""
+        if name not in _IN_HEAD and (head := self.last("head")) >= 0:
+            self.end(head)
+        if name in _INLINE or name in _RAW or (name in _EMPTY and name != "hr"):
+            return
+        ended, bounds = _ENDS.get(name, ((), ()))
+        for names, within in ((ended, bounds), (("p",), ("td", "th", "table", "button", "object"))):
+            if (place := self.last(*names)) > self.last(*within):
+                self.end(place)
+
     def free(self) -> None:
         """From here on no listed element is open."""
         self.listed, self._freed = 0, len(self._stack)
@@ -221,6 +242,7 @@ def readable(html: str) -> list[Token]:
             out.append((still_open.listed, (name, "")))
             still_open.close(plain)
             continue
+        still_open.make_way(plain)
         in_text = still_open.last(*_TEXT_HOLDERS) >= 0
         if name in _TEXT_HOLDERS and not in_text:
             # An aside before the text that was never closed ends here.

@@ -50,6 +50,16 @@ def test_unclosed_and_cut_markup():
     assert main_text("just text", COSTS) == "just text"
 
 
+def test_a_cut_element_ends_where_its_closing_tag_was_left_out():
+    rest = f"<p>{prose(80, 30)}</p><p>{prose(81, 30)}</p>"
+    lines = f"{prose(80, 30)}\n{prose(81, 30)}"
+    for aside in ['<p class="notice">Hint', '<ul><li class="ad">Buy</ul>', '<div><div class="ad">Buy<b>now</div>', '<table><tr><td class="ad">Buy</table>']:
+        assert main_text(f"<article>{aside}{rest}</article>", COSTS) == lines, aside
+    items = f'<ul><li class="ad">Buy<li>{prose(82, 9)}<li>{prose(83, 9)}</ul>'
+    assert main_text(f"<article>{items}{rest}</article>", COSTS) == f"{prose(82, 9)}\n{prose(83, 9)}\n{lines}"
+    assert main_text(f"<head><title>No</title><body>{rest}", COSTS) == lines
+
+
 @pytest.mark.parametrize("html", ["<" * 200_000, '<a b="' * 50_000, "<p>" * 100_000, "<!--" * 50_000, "<div class='ad'>" * 30_000])
 def test_very_long_odd_pages_end_quickly(html):
     main_text(html, COSTS)
