@@ -5,9 +5,12 @@ cards (Luhn check) and international phone numbers. They seed the second step,
 which looks at other identifier-like strings, such as a phone number without
 a country code. The words around an identifier are its lexical patterns. Spark
 scores the graph of patterns and identifiers in rounds: a pattern is trusted
-for a kind if nearly all distinct identifiers it surrounds are of that kind,
-and an identifier that fits a trusted pattern joins the kind and supports
-further patterns in the next round.
+for a kind if it surrounds enough distinct identifiers of that kind and hardly
+any that speak against it. Those of another kind, or that cannot be of this one,
+do. One of unknown kind does only as far as its other patterns point elsewhere,
+so a pattern may surround any number of identifiers that are yet to be found. An
+identifier that fits a trusted pattern joins the kind and supports further
+patterns in the next round.
 
 A null text counts as empty. Offsets are code points; ends are exclusive.
 """
@@ -25,7 +28,8 @@ from parcelcap.llm.tables import pieces, row_marks, saved, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 #: Rounds of scoring, the least number of distinct identifiers of a kind that
-#: a trusted pattern surrounds, and the least share of them among all it surrounds.
+#: a trusted pattern surrounds, and the least share of them among these and those
+#: that speak against the pattern.
 ROUNDS = 3
 LEAST_SUPPORT = 5
 LEAST_TRUST = 0.8
@@ -142,23 +146,52 @@ def identifier_spans(documents: DataFrame, id_column: str = "doc_id", text_colum
     return given.mapInArrow(run, f"id {kind}, mark long, submark int, spans array<struct<{_SPAN}>>")
 
 
+def _trusted_patterns(links: DataFrame, members: DataFrame, support: int, trust: float) -> DataFrame:
+    """(pattern, kind) of trusted patterns, given (pattern, value, kinds it could be) and (value, kind) of the known ones."""
+    known = members.groupBy("value").agg(F.collect_set("kind").alias("known"))
+    each = saved(links.join(known, "value", "left"), "pattern-members")
+    sums = [F.count(F.lit(1)).alias("surrounded")]
+    for kind in range(len(KINDS)):
+        held = F.coalesce(F.array_contains("known", F.lit(kind)), F.lit(False))
+        other = ~held & (F.col("known").isNotNull() | ~F.array_contains("kinds", F.lit(kind)))
+        sums += [F.count_if(held).alias(f"held{kind}"), F.count_if(other).alias(f"other{kind}")]
+    by_kind = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(f"held{k}").alias("held"), F.col(f"other{k}").alias("other")) for k in range(len(KINDS))))
+    scored = each.groupBy("pattern").agg(*sums).where(F.col("surrounded") >= support).select("pattern", "surrounded", F.inline(by_kind))
+    fits = (F.col("held") >= support) & (F.col("held") >= trust * (F.col("held") + F.col("other")))
+    # Many identifiers and hardly one of the kind: this pattern belongs to something else.
+    elsewhere = ~fits & (F.col("held") < (1 - trust) * F.col("surrounded"))
+    scored = saved(scored.select("pattern", "kind", "held", "other", fits.alias("fits"), elsewhere.alias("elsewhere")), "pattern-scores")
+    if scored.where("fits").isEmpty():
+        return scored.where("fits").select("pattern", "kind")
+    unknown = each.where("known is null").select("pattern", "value", F.explode("kinds").alias("kind"))
+    judged = unknown.join(scored.where("fits or elsewhere").select("pattern", "kind", "fits", "elsewhere"), ["pattern", "kind"])
+    weighed = judged.groupBy("value", "kind").agg(
+        F.collect_list(F.when(F.col("fits"), F.col("pattern"))).alias("fitting"), F.count_if("elsewhere").alias("against")
+    ).where("against > 0 and size(fitting) > 0")
+    # The share of an identifier's other patterns that point elsewhere.
+    doubt = weighed.select(
+        F.explode("fitting").alias("pattern"), "kind", (F.col("against") / (F.col("against") + F.size("fitting") - 1)).alias("doubt")
+    ).groupBy("pattern", "kind").agg(F.sum("doubt").alias("doubt"))
+    against = F.col("other") + F.coalesce("doubt", F.lit(0.0))
+    return scored.where("fits").join(doubt, ["pattern", "kind"], "left").where(F.col("held") >= trust * (F.col("held") + against)).select("pattern", "kind")
+
+
 def learned_identifiers(spans: DataFrame, rounds: int = ROUNDS, support: int = LEAST_SUPPORT, trust: float = LEAST_TRUST) -> DataFrame:
     """(value, kind) of identifiers that trusted patterns add to the known ones.
 
     ``spans`` has one identifier a row. Copies of a text count once, since
     patterns and identifiers are linked by distinct value.
     """
-    links = saved(
+    found = saved(
         spans.select(F.explode("patterns").alias("pattern"), "value", "kind", "kinds").distinct(), "pattern-links"
     )
-    around = links.groupBy("pattern").agg(F.count_distinct("value").alias("surrounded"))
-    seeds = links.where("kind is not null").select("value", "kind").distinct()
-    unknown = links.where("kind is null").select("pattern", "value", "kinds")
+    links = found.groupBy("pattern", "value").agg(F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"))
+    seeds = found.where("kind is not null").select("value", "kind").distinct()
+    unknown = found.where("kind is null").select("pattern", "value", "kinds")
     members = seeds
     for _ in range(rounds):
-        held = links.select("pattern", "value").distinct().join(members, "value").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("held"))
-        trusted = held.where(F.col("held") >= support).join(around, "pattern").where(F.col("held") >= trust * F.col("surrounded"))
-        added = unknown.join(trusted.select("pattern", "kind"), "pattern").where(F.array_contains("kinds", F.col("kind")))
+        trusted = _trusted_patterns(links, members, support, trust)
+        added = unknown.join(trusted, "pattern").where(F.array_contains("kinds", F.col("kind")))
         learned = saved(added.groupBy("value").agg(F.min("kind").alias("kind")), "learned-identifiers")
         members = seeds.unionByName(learned).distinct()
     return learned

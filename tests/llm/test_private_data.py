@@ -58,6 +58,19 @@ def test_context_finds_numbers_without_country_code(spark):
     assert not any(found[i].spans for i, _ in ordered)
 
 
+def test_context_finds_numbers_where_many_are_unseen(spark):
+    called = [(i, f"{prose(i, 5)} please call +1 {numbered(i)} today {prose(i + 1, 5)}") for i in range(15)]
+    hidden = [(100 + i, f"{prose(i, 5)} please call {numbered(100 + i)} today {prose(i + 1, 5)}") for i in range(15)]
+    # "number _ today" surrounds phones and orders; the orders' other pattern tells them apart.
+    mixed = [(200 + i, f"{prose(i, 4)} phone number +1 {numbered(i)} today") for i in range(6)]
+    ordered = [(300 + i, f"{prose(i, 4)} order number {numbered(300 + i)} today") for i in range(40)]
+    found = {r.id: r.spans for r in private_spans(table(spark, [*called, *hidden, *mixed, *ordered])).collect()}
+    for i, text in hidden:
+        start = text.index(numbered(i))
+        assert [(KINDS[s.kind], s.start, s.end) for s in found[i]] == [("phone", start, start + 10)]
+    assert not any(found[i] for i, _ in ordered)
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "write to jo@mail.example now"), (2, None), (3, "nothing"), (None, "host 10.0.0.1"), (1, "write to jo@mail.example now")]
     given = table(spark, rows)
