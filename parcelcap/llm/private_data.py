@@ -10,7 +10,7 @@ any that speak against it. Those of another kind, or that cannot be of this one,
 do. One of unknown kind does only as far as its other patterns point elsewhere,
 so a pattern may surround any number of identifiers that are yet to be found. An
 identifier that fits a trusted pattern joins the kind and supports further
-patterns in the next round.
+patterns in the next round. The last round is the one that adds no identifier.
 
 A null text counts as empty. Offsets are code points; ends are exclusive.
 """
@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from parcelcap.llm.tables import pieces, row_marks, saved, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of scoring, the least number of distinct identifiers of a kind that
-#: a trusted pattern surrounds, and the least share of them among these and those
+#: The least number of distinct identifiers of a kind that a trusted pattern
+#: surrounds, and the least share of them among these and those
 #: that speak against the pattern.
-ROUNDS = 3
 LEAST_SUPPORT = 5
 LEAST_TRUST = 0.8
 
@@ -176,7 +175,7 @@ def _trusted_patterns(links: DataFrame, members: DataFrame, support: int, trust:
     return scored.where("fits").join(doubt, ["pattern", "kind"], "left").where(F.col("held") >= trust * (F.col("held") + against)).select("pattern", "kind")
 
 
-def learned_identifiers(spans: DataFrame, rounds: int = ROUNDS, support: int = LEAST_SUPPORT, trust: float = LEAST_TRUST) -> DataFrame:
+def learned_identifiers(spans: DataFrame, support: int = LEAST_SUPPORT, trust: float = LEAST_TRUST) -> DataFrame:
     """(value, kind) of identifiers that trusted patterns add to the known ones.
 
     ``spans`` has one identifier a row. Copies of a text count once, since
@@ -188,13 +187,14 @@ def learned_identifiers(spans: DataFrame, rounds: int = ROUNDS, support: int = L
     links = found.groupBy("pattern", "value").agg(F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"))
     seeds = found.where("kind is not null").select("value", "kind").distinct()
     unknown = found.where("kind is null").select("pattern", "value", "kinds")
-    members = seeds
-    for _ in range(rounds):
-        trusted = _trusted_patterns(links, members, support, trust)
-        added = unknown.join(trusted, "pattern").where(F.array_contains("kinds", F.col("kind")))
-        learned = saved(added.groupBy("value").agg(F.min("kind").alias("kind")), "learned-identifiers")
-        members = seeds.unionByName(learned).distinct()
-    return learned
+    learned = seeds.limit(0)
+    while True:
+        trusted = _trusted_patterns(links, seeds.unionByName(learned).distinct(), support, trust)
+        fitting = unknown.join(trusted, "pattern").where(F.array_contains("kinds", F.col("kind")))
+        added = saved(fitting.groupBy("value").agg(F.min("kind").alias("kind")).join(learned, "value", "left_anti"), "learned-identifiers")
+        if added.isEmpty():
+            return learned
+        learned = learned.unionByName(added)
 
 
 def private_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -71,6 +71,15 @@ def test_context_finds_numbers_where_many_are_unseen(spark):
     assert not any(found[i] for i, _ in ordered)
 
 
+def test_long_chains_of_patterns_are_followed_to_their_end(spark):
+    # Each word surrounds twelve numbers, nine of which the word before it surrounds too; only the first nine have a country code.
+    words = ["call", "dial", "ring", "phone", "reach", "text"]
+    pairs = [(word, 3 * step + i) for step, word in enumerate(words) for i in range(12)]
+    rows = [(i, f"{prose(i, 5)} please {word} {'+1 ' * (n < 9)}{numbered(n)}") for i, (word, n) in enumerate(pairs)]
+    found = {r.id: r.spans for r in private_spans(table(spark, rows)).collect()}
+    assert [i for i, _ in rows if len(found[i]) != 1] == []
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "write to jo@mail.example now"), (2, None), (3, "nothing"), (None, "host 10.0.0.1"), (1, "write to jo@mail.example now")]
     given = table(spark, rows)
