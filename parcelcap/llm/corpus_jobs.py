@@ -15,6 +15,7 @@ from parcelcap.llm.packing import pack_documents
 from parcelcap.llm.page_text import extract_text, tag_costs
 from parcelcap.llm.piece_counts import count_pieces
 from parcelcap.llm.private_data import KINDS, private_spans, spans_text
+from parcelcap.llm.ranked_search import search
 from parcelcap.llm.repeated_bytes import remove_repeated_bytes
 from parcelcap.llm.repeated_passages import remove_repeated_passages
 
@@ -90,3 +91,10 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, source, "pages")
     return extract_text(pages, tag_costs(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_search(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    documents, items = (_table(spark, source, name) for name in ("documents", "benchmark"))
+    found = search(documents.select("doc_id", "text"), items.select("item_id", "text"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
