@@ -18,6 +18,8 @@ from parcelcap.llm.private_data import KINDS, private_spans, spans_text
 from parcelcap.llm.ranked_search import search
 from parcelcap.llm.repeated_bytes import remove_repeated_bytes
 from parcelcap.llm.repeated_passages import remove_repeated_passages
+from parcelcap.llm.secret_scan import findings, scan, secrets_text
+from parcelcap.session import job_folder
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -98,3 +100,15 @@ def ranked_search(spark: SparkSession, source: str) -> DataFrame:
     documents, items = (_table(spark, source, name) for name in ("documents", "benchmark"))
     found = search(documents.select("doc_id", "text"), items.select("item_id", "text"))
     return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Secrets in every document, from a ledger that is kept for the source: later runs read new texts only."""
+    documents, ledger = _table(spark, source, "documents").select("doc_id", "text"), job_folder(spark, "secret_ledger", source)
+    scan(documents, ledger)
+    kinds = ("assign", "access", "hex")
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return findings(documents, ledger).select(
+        "doc_id", *counts, F.sha2(secrets_text(plain), 256).alias("base_sha256"), secrets_text(F.col("secrets")).alias("spans")
+    )
