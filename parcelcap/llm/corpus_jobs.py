@@ -107,7 +107,8 @@ def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
     documents, ledger = _table(spark, source, "documents").select("doc_id", "text"), job_folder(spark, "secret_ledger", source)
     scan(documents, ledger)
     kinds = ("assign", "access", "hex")
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    found = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     plain = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return findings(documents, ledger).select(
         "doc_id", *counts, F.sha2(secrets_text(plain), 256).alias("base_sha256"), secrets_text(F.col("secrets")).alias("spans")
