@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
 
 MICROS_PER_SECOND = 1_000_000
@@ -49,6 +50,10 @@ STANDARD_BOOSTING = BoostingParams()
 FAST_BOOSTING = BoostingParams(step_size=0.3, chunk_rounds=112)
 
 
+# Fields of a configuration that are no rules of the kept tables: the run's dates and the model's settings.
+NOT_RULES = ("as_of", "departure_dates", "holdout_fraction", "holdout_seed", "boosting", "forest_trees")
+
+
 @dataclass(frozen=True)
 class RunConfig:
     """Constants of one nightly run. Defaults are the production rules."""
@@ -99,6 +104,16 @@ class RunConfig:
     boosting: BoostingParams = field(default_factory=lambda: FAST_BOOSTING)
     forest_trees: int = 100
 
+    @property
+    def rules_key(self) -> str:
+        """Short name of the rules: equal for all nights, different once a rule changes.
+
+        Tables that are kept between runs carry it in their folder's name. The
+        model's settings don't count, since no kept table depends on them.
+        """
+        rules = {k: v for k, v in dataclasses.asdict(self).items() if k not in NOT_RULES}
+        return hashlib.sha256(repr(sorted(rules.items())).encode()).hexdigest()[:12]
+
     def with_as_of(self, as_of: dt.datetime) -> "RunConfig":
         return dataclasses.replace(self, as_of=as_of)
 

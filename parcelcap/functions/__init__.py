@@ -89,16 +89,24 @@ def clock_text(seconds: ColumnOrName) -> Column:
     return F.when(s.isNull(), None).when(s < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
+# JSON text in double quotes: no raw control characters, and only the escapes that JSON has.
+_JSON_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1F]*+)*+"'
+# Quotes stand around such texts only.
+_JSON_QUOTES = rf"""\A(?:[^"']++|{_JSON_TEXT})*+\z"""
+# Follows the value in a list. No valid text holds its control character.
+_JSON_END = "\x01end"
+
+
 def valid_json(text: ColumnOrName) -> Column:
     """Whether a text is one whole JSON value; null for null.
 
-    Reading a path stops at the value it finds, so the text is read inside a
-    list and inside an object: text after the value breaks at least one of them.
+    Spark reads more than JSON, such as single quotes, and stops at the value it
+    looks for. So quotes are checked first, and then the text is read as the
+    first of two list elements: the second is only found right after one value.
     """
     c = _col(text)
-    inside = [F.concat(F.lit("["), c, F.lit("]")), F.concat(F.lit('{"v":'), c, F.lit("}"))]
-    whole = F.get_json_object(inside[0], "$").isNotNull() & F.get_json_object(inside[1], "$").isNotNull()
-    return F.when(c.isNotNull(), whole)
+    ended = F.get_json_object(F.concat(F.lit("["), c, F.lit(f',"{_JSON_END}"]')), "$[1]") == _JSON_END
+    return F.when(c.isNotNull(), c.rlike(_JSON_QUOTES) & F.coalesce(ended, F.lit(False)))
 
 
 def first_sector_id(sector_list: ColumnOrName) -> Column:

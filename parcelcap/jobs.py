@@ -22,6 +22,7 @@ from parcelcap.operators.ranking import positioned
 from parcelcap.plans import history
 from parcelcap.session import checkpointed, job_folder
 from parcelcap.sources import validation
+from parcelcap.sources.published import publish
 from parcelcap.sources.report import write_report
 from parcelcap.sources.tables import Tables, load_tables, table_path
 from parcelcap.streaming import timetable as streaming
@@ -406,7 +407,9 @@ def backlog_exclusion_audit(spark: SparkSession, source: str, config: Config = D
 # Were the reports right? -----------------------------------------------------
 
 def _kept_reports(spark: SparkSession, tables: Tables, source: str, config: Config) -> DataFrame:
-    return replay.kept_reports(spark, tables, job_folder(spark, "report_history", source), config)
+    # A run also sees what its clock time lets it see.
+    rules = f"{config.rules_key}-{config.as_of:%H%M%S}"
+    return replay.kept_reports(spark, tables, job_folder(spark, "report_history", source, rules), config)
 
 
 def report_history(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -445,8 +448,7 @@ def daily_capacity_run(spark: SparkSession, source: str, config: Config = DEFAUL
     run = daily(spark, source, config)
     report = checkpointed(run.report)
     write_report(report, job_folder(spark, "daily_capacity_report", source))
-    summary = _run_summary(run, report)
-    summary.coalesce(1).write.mode("overwrite").parquet(job_folder(spark, "daily_capacity_summary", source))
+    publish(_run_summary(run, report).coalesce(1), job_folder(spark, "daily_capacity_summary", source))
     return report
 
 
@@ -468,7 +470,7 @@ def shift_history_upsert(spark: SparkSession, source: str, config: Config = DEFA
     """Dated training-shift history merged up to the day before the run."""
     through = config.calendar.local_today - dt.timedelta(days=1)
     return history.shift_history_upsert(
-        spark, load_tables(spark, source), job_folder(spark, "shift_history", source), through, config
+        spark, load_tables(spark, source), job_folder(spark, "shift_history", source, config.rules_key), through, config
     )
 
 
@@ -477,7 +479,7 @@ def availability_profile_backfill(spark: SparkSession, source: str, config: Conf
     last = config.as_of.date()
     first = last - dt.timedelta(days=27)
     return history.availability_profile_backfill(
-        spark, load_tables(spark, source), job_folder(spark, "availability_backfill", source), first, last, config
+        spark, load_tables(spark, source), job_folder(spark, "availability_backfill", source, config.rules_key), first, last, config
     )
 
 

@@ -37,12 +37,13 @@ def unique_timetable(timetable: DataFrame) -> DataFrame:
     return timetable.dropDuplicates(["shipping_item_id"])
 
 
+def serviceable(config: RunConfig) -> Column:
+    """``allowed = 1`` and a code that is set and not the cancelled marker (compared as stored)."""
+    return (F.col("allowed") == 1) & F.col("code").isNotNull() & (F.col("code") != F.lit(config.cancelled_code))
+
+
 def serviceable_sectors(sectors: DataFrame, config: RunConfig) -> DataFrame:
-    """Sectors with ``allowed = 1`` and a code that is set and not the
-    cancelled marker (compared as stored)."""
-    return sectors.filter(
-        (F.col("allowed") == 1) & F.col("code").isNotNull() & (F.col("code") != F.lit(config.cancelled_code))
-    )
+    return sectors.filter(serviceable(config))
 
 
 def completed() -> Column:
@@ -130,10 +131,11 @@ def training_items(tables: Tables, config: RunConfig) -> DataFrame:
     )
 
 
-def delivery_facts(tables: Tables) -> DataFrame:
+def delivery_facts(tables: Tables, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each item inner-joined to its sector, container and timetable row.
 
     No sector rule is applied: this is the shared fact table as stored.
+    ``keep`` names columns of the items to show besides.
     """
     tt = unique_timetable(tables["item_timetable"]).withColumnRenamed("shipping_item_id", "id")
     sectors = checked_broadcast(
@@ -147,5 +149,5 @@ def delivery_facts(tables: Tables) -> DataFrame:
     )
     facts = items.join(sectors, "designated_sector_id").join(containers, "shipping_container_id").join(tt, "id")
     return facts.select(
-        "id", "uuid", "tracking_number", "code", "allowed", "user_id", "container_class", *TIMETABLE_TIMES
+        "id", "uuid", "tracking_number", "code", "allowed", "user_id", "container_class", *TIMETABLE_TIMES, *keep
     )

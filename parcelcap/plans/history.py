@@ -1,8 +1,10 @@
 """Incremental and replayed runs over dated tables.
 
-* The training-shift history is a table partitioned by local date. A
-  nightly run computes only the dates not finished yet and replaces exactly
-  those partitions (dynamic partition overwrite), so a rerun replaces and
+* The training-shift history is a table partitioned by local date. Each date
+  keeps a digest of the timetable rows it was computed from. A nightly run
+  compares the digests with today's timetable and computes just the dates that
+  are new or differ, so completions that arrive late are taken in. It replaces
+  exactly those partitions (dynamic partition overwrite): a rerun replaces and
   never duplicates, even with an empty result, and a stopped run resumes
   without a gap.
 * The availability-profile backfill replays many nightly runs in one job:
@@ -18,6 +20,9 @@ medians depend on the run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +33,7 @@ from parcelcap.config import RunConfig
 from parcelcap.operators.cleaning import drop_repeated_keys, iqr_filter
 from parcelcap.plans import facts as FX
 from parcelcap.plans import shifts
-from parcelcap.schemas import AVAILABILITY_PROFILE, TRAINING_SHIFTS
+from parcelcap.schemas import AVAILABILITY_PROFILE, SOURCE_SCHEMAS, TRAINING_SHIFTS
 from parcelcap.session import checkpointed
 from parcelcap.sources.tables import Tables
 
@@ -40,23 +45,20 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def earliest_departure_date(tables: Tables, config: RunConfig) -> dt.date | None:
-    row = tables["item_timetable"].agg(
-        F.min(X.local_date(FX.DEPARTURE, config.utc_offset_hours)).alias("d")
-    ).first()
-    return row["d"] if row else None
+def dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
 
-def write_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
-    """Replace the partitions of every date from ``first`` to ``last``.
+def write_dates(df: DataFrame, path: str, column: str, dates: Mapping[dt.date, str | None]) -> None:
+    """Replace the partitions of the given dates; each may have a digest of what it was computed from.
 
-    Each date also gets one row with ``finished`` set and nothing else. It makes
+    Each date also gets one row with ``finished`` set and its digest. It makes
     a date without results replace its earlier ones, and it records which dates
     are complete: a partition appears with its record or not at all.
     """
-    spark = df.sparkSession
-    days = F.explode(F.sequence(F.lit(first), F.lit(last)))
-    records = spark.range(1).select(days.alias(column), F.lit(True).alias("finished"))
+    records = df.sparkSession.createDataFrame(
+        [(day, True, digest) for day, digest in dates.items()], f"{column} date, finished boolean, digest string"
+    )
     rows = df.withColumn("finished", F.lit(False)).unionByName(records, allowMissingColumns=True)
     (
         checkpointed(rows.repartition(column))
@@ -68,6 +70,38 @@ def write_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.
     )
 
 
+def _digest(df: DataFrame) -> list[F.Column]:
+    """Aggregates that tell the rows of a group apart from any other rows, in any order."""
+    # The hash skips nulls, so it also takes in where they are.
+    hashed = F.xxhash64(*df.columns, *(F.col(name).isNull() for name in df.columns))
+    return [F.count(F.lit(1)).alias("rows"), F.bit_xor(hashed).alias("hashes")]
+
+
+def departure_digests(tables: Tables, config: RunConfig) -> dict[dt.date, str]:
+    """A digest of every local departure date's timetable rows and of the sector table.
+
+    The timetable is summed up in each task, so one short row per date is
+    shuffled. The sector table is small and its rules apply to all dates.
+    """
+    sectors = tables["location_sector"].select("id", "allowed", "code")
+    lookup = sectors.agg(*_digest(sectors)).first()
+    timetable = tables["item_timetable"].where(F.col(FX.DEPARTURE).isNotNull()).select(*SOURCE_SCHEMAS["item_timetable"].fieldNames())
+    date = X.local_date(FX.DEPARTURE, config.utc_offset_hours)
+    return {
+        row["date"]: f"{row['rows']}:{row['hashes']}:{lookup['rows']}:{lookup['hashes']}"
+        for row in timetable.groupBy(date.alias("date")).agg(*_digest(timetable)).collect()
+    }
+
+
+def departing_on(tables: Tables, dates: Collection[dt.date], config: RunConfig) -> Tables:
+    """The tables with only the timetable rows that left on ``dates``; each run of dates is one range of the stored column."""
+    starts = [day for day in dates if day - dt.timedelta(days=1) not in dates]
+    ends = [day for day in dates if day + dt.timedelta(days=1) not in dates]
+    bounds = [config.calendar.local_date_bounds_utc(*ends_of) for ends_of in zip(sorted(starts), sorted(ends))]
+    wanted = reduce(or_, [(F.col(FX.DEPARTURE) >= FX.ntz(a)) & (F.col(FX.DEPARTURE) < FX.ntz(b)) for a, b in bounds])
+    return tables.replacing("item_timetable", tables["item_timetable"].where(wanted))
+
+
 def first_unfinished(existing: DataFrame | None, column: str, first: dt.date, last: dt.date) -> dt.date:
     """The earliest date from ``first`` on that has no record; the day after ``last`` if all have one."""
     finished = set() if existing is None else {r[0] for r in existing.where("finished").select(F.col(column).cast("date")).distinct().collect()}
@@ -77,6 +111,13 @@ def first_unfinished(existing: DataFrame | None, column: str, first: dt.date, la
     return day
 
 
+def changed_dates(now: Mapping[dt.date, str], kept: Mapping[dt.date, str], through: dt.date) -> dict[dt.date, str | None]:
+    """Dates up to ``through`` whose digest isn't the kept one, with today's; null for a date without rows."""
+    known = [*now, *kept]
+    dates = dates_between(min(known), through) if known else []
+    return {day: now.get(day) for day in dates if day not in kept or kept[day] != now.get(day)}
+
+
 def shift_history_upsert(
     spark: SparkSession,
     tables: Tables,
@@ -87,23 +128,26 @@ def shift_history_upsert(
 ) -> DataFrame:
     """Bring the dated training-shift history at ``path`` up to ``through``.
 
-    Dates from the first unfinished one (or from ``rerun_from``) are computed in
-    one job and merged by replacing their partitions. Returns the table.
+    Dates that are new, or whose timetable rows have changed since they were
+    computed, are computed in one job and merged by replacing their partitions.
+    Corrected items or containers don't show in the timetable; ``rerun_from``
+    computes all dates from there on. Returns the table up to ``through``.
     """
-    earliest = earliest_departure_date(tables, config)
+    existing = read_existing(spark, path)
+    kept = {} if existing is None else {
+        r["date"]: r["digest"] for r in existing.where("finished").select(F.col("date").cast("date").alias("date"), "digest").collect()
+    }
     if rerun_from is not None:
-        start = rerun_from
-    elif earliest is not None:
-        start = first_unfinished(read_existing(spark, path), "date", earliest, through)
-    else:
-        start = None
-    if start is not None and start <= through:
-        rows = shifts.training_shifts(tables, config.for_departure_dates(start, through))
-        write_dates(rows, path, "date", start, through)
+        kept = {day: digest if day < rerun_from else "" for day, digest in kept.items()}
+    stale = changed_dates(departure_digests(tables, config), kept, through)
+    if stale:
+        rows = shifts.training_shifts(departing_on(tables, stale, config), config.for_departure_dates(min(stale), max(stale)))
+        write_dates(rows, path, "date", stale)
     table = read_existing(spark, path)
     if table is None:
         return spark.createDataFrame([], TRAINING_SHIFTS)
-    return table.where("not finished").select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_SHIFTS.fields])
+    shown = table.where("not finished").where(F.col("date") <= F.lit(through))
+    return shown.select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_SHIFTS.fields])
 
 
 def availability_profile_backfill(
@@ -130,7 +174,7 @@ def availability_profile_backfill(
     profile = kept.groupBy("run_date", "area", "day").agg(
         F.median(F.col("available_delivery_time").cast("double")).alias("available_delivery_time")
     )
-    write_dates(profile, path, "run_date", first_run, last_run)
+    write_dates(profile, path, "run_date", dict.fromkeys(dates_between(first_run, last_run)))
     table = spark.read.parquet(path).where("not finished").filter(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
     return table.select(
         F.col("run_date").cast("date"), *[F.col(f.name).cast(f.dataType) for f in AVAILABILITY_PROFILE.fields]

@@ -5,6 +5,8 @@ approximate statistics for dashboards at scale.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from parcelcap import functions as X
 from parcelcap.config import RunConfig
 from parcelcap.plans import facts as FX
 from parcelcap.plans import shifts, training
+from parcelcap.session import checkpointed
 from parcelcap.sources.tables import Tables
 
 
@@ -122,33 +125,38 @@ def shift_rejection_reasons(groups: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def training_funnel_counts(tables: Tables, config: RunConfig) -> DataFrame:
-    """Row counts of each stage from raw facts to the training set."""
-    facts = FX.delivery_facts(tables)
-    item_rule = FX.training_items(tables, config)
-    groups = shifts.shift_durations(tables, config)
+    """Row counts of each stage from raw facts to the training set.
+
+    The items are joined once and summed up per bag and day, with those that pass
+    the item rules beside all of them. All later stages work on saved sums.
+    """
+    facts = FX.delivery_facts(tables, keep=("shipping_container_id",))
+    counted = FX.serviceable(config) & FX.training_item_rule(config)
+    bags = checkpointed(
+        facts.groupBy(X.local_date(FX.DEPARTURE, config.utc_offset_hours).alias("date"), X.area_of("code").alias("area"), "shipping_container_id")
+        .agg(F.count(F.lit(1)).alias("facts"), *shifts.bag_sums("training", counted))
+    )
+    groups = checkpointed(shifts.shift_durations(tables, config, bags))
     single = shifts.single_area_shifts(groups)
-    kept = single.filter(shifts.training_rule(config))
-    unrepeated = training.unrepeated_courier_days(kept)
-    totals = training.area_day_totals(kept)
-    busy = training.busy_area_days(totals, config)
-    cascade = training.outlier_cascade(busy, config)
-    stages = [
-        ("facts", facts),
-        ("item_filters", item_rule),
-        ("shift_groups", groups),
-        ("single_area", single),
-        ("training_shifts", kept),
-        ("unrepeated", unrepeated),
-        ("area_days", totals),
-        ("volume_floor", busy),
-        ("rate_iqr", cascade),
-        ("training_set", cascade.filter(F.col("passes_kept") == 2)),
+    kept = checkpointed(single.filter(shifts.training_rule(config)))
+    totals = checkpointed(training.area_day_totals(kept))
+    cascade = training.outlier_cascade(training.busy_area_days(totals, config), config)
+    rows = F.count(F.lit(1))
+    parts = [
+        bags.agg(F.sum("facts").alias("facts"), F.sum("training_rows").alias("item_filters")),
+        groups.agg(rows.alias("shift_groups")),
+        single.agg(rows.alias("single_area")),
+        kept.agg(rows.alias("training_shifts")),
+        training.unrepeated_courier_days(kept).agg(rows.alias("unrepeated")),
+        totals.agg(rows.alias("area_days")),
+        training.busy_area_days(totals, config).agg(rows.alias("volume_floor")),
+        cascade.agg(rows.alias("rate_iqr"), F.count_if(F.col("passes_kept") == 2).alias("training_set")),
+    ]
+    counts = [
+        part.select(F.explode(F.create_map(*(x for name in part.columns for x in (F.lit(name), F.coalesce(name, F.lit(0)).cast("long"))))).alias("stage", "row_count"))
+        for part in parts
     ]
-    out = None
-    for name, df in stages:
-        part = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def approx_area_rate_quartiles(training_shifts: DataFrame, accuracy: int = 10_000) -> DataFrame:

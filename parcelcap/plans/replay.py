@@ -23,7 +23,7 @@ from parcelcap.config import RunConfig
 from parcelcap.operators.cleaning import drop_repeated_keys, iqr_filter, single_area_groups
 from parcelcap.plans import demand, shifts, training
 from parcelcap.plans import facts as FX
-from parcelcap.plans.history import first_unfinished, read_existing, write_dates
+from parcelcap.plans.history import dates_between, first_unfinished, read_existing, write_dates
 from parcelcap.schemas import REPORT
 from parcelcap.session import checkpointed
 from parcelcap.sources.tables import Tables
@@ -207,7 +207,7 @@ def kept_reports(
     if rerun_from is None:
         start = first_unfinished(read_existing(spark, path), "run_date", start, last)
     if start <= last:
-        write_dates(Runs(tables, config, start, last).reports(), path, "run_date", start, last)
+        write_dates(Runs(tables, config, start, last).reports(), path, "run_date", dict.fromkeys(dates_between(start, last)))
     kept = spark.read.parquet(path).where("not finished").where(F.col("run_date") <= F.lit(last))
     return kept.select(F.col("run_date").cast("date"), *(F.col(f.name).cast(f.dataType) for f in REPORT.fields))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelcap.config import RunConfig
 from parcelcap.ml import duration_model as DM
 from parcelcap.plans import availability, capacity, demand, shifts, training
-from parcelcap.session import checkpointed
+from parcelcap.session import checkpointed, counted
 from parcelcap.sources.tables import Tables
 
 RUN_DATASETS = ("training_shifts", "daily_roster", "availability_shifts", "open_backlog", "report")
@@ -39,28 +39,39 @@ class DailyRun:
         self.tables = tables
         self.config = config
         self.fit_key = fit_key
+        #: Rows of each saved dataset, by name.
+        self.row_counts: dict[str, int] = {}
 
     @property
     def spark(self):
         return self.tables["shipping_item"].sparkSession
 
-    # The four datasets read from the source tables. Each is computed and saved
-    # once; the report, the summary and the previews read the saved rows.
+    def _saved(self, name: str, df: DataFrame) -> DataFrame:
+        saved, self.row_counts[name] = counted(df)
+        return saved
+
+    # Items are joined with their timetable once, for both shift datasets.
+    @cached_property
+    def bag_days(self) -> DataFrame:
+        return checkpointed(shifts.bag_days(self.tables, self.config, "training", "availability"))
+
+    # The four datasets read from the source tables. Each is computed, saved and
+    # counted once; the report and the previews read the saved rows.
     @cached_property
     def training_shifts(self) -> DataFrame:
-        return checkpointed(shifts.training_shifts(self.tables, self.config))
+        return self._saved("training_shifts", shifts.training_shifts(self.tables, self.config, self.bag_days))
 
     @cached_property
     def availability_shifts(self) -> DataFrame:
-        return checkpointed(shifts.availability_shifts(self.tables, self.config))
+        return self._saved("availability_shifts", shifts.availability_shifts(self.tables, self.config, self.bag_days))
 
     @cached_property
     def daily_roster(self) -> DataFrame:
-        return checkpointed(demand.daily_roster(self.tables, self.config))
+        return self._saved("daily_roster", demand.daily_roster(self.tables, self.config))
 
     @cached_property
     def open_backlog(self) -> DataFrame:
-        return checkpointed(demand.open_backlog(self.tables, self.config))
+        return self._saved("open_backlog", demand.open_backlog(self.tables, self.config))
 
     # Training side.
     @cached_property
@@ -138,23 +149,13 @@ class DailyRun:
 
 def run_summary(run: DailyRun, report: DataFrame | None = None) -> DataFrame:
     """Row count of each run dataset and of the report, with the run's local
-    date and weekday. One aggregation per dataset, unioned."""
-    frames = {name: run.dataset(name) for name in RUN_DATASETS if name != "report"}
-    frames["report"] = report if report is not None else run.ratio_report
+    date and weekday. The datasets were counted while they were saved."""
+    for name in RUN_DATASETS[:-1]:
+        run.dataset(name)
+    counts = run.row_counts | {"report": (run.ratio_report if report is None else report).count()}
     cal = run.config.calendar
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
-        for name, df in frames.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "dataset",
-        F.col("rows").cast("long").alias("rows"),
-        F.lit(cal.local_today).alias("run_date"),
-        F.lit(cal.run_day).alias("run_day"),
-    )
+    rows = [(name, counts[name], cal.local_today, cal.run_day) for name in RUN_DATASETS]
+    return run.spark.createDataFrame(rows, "dataset string, rows long, run_date date, run_day string")
 
 
 # Output order of each dataset's preview; others are sampled in any order.

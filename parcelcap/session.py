@@ -12,7 +12,8 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parcelcap") -> SparkSession:
@@ -71,20 +72,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` checkpointed, and its number of rows, counted while they are saved."""
+    observed = Observation()
+    saved = checkpointed(df.observe(observed, F.count(F.lit(1)).alias("rows")))
+    return saved, observed.get["rows"]
+
+
 # Version of the kept tables' layout and stream state. A change of a kept
 # table's schema or of a stream's stateful plan takes a new version, so a
 # new release never resumes from state written by an incompatible plan.
-TABLES_LAYOUT = "v2"
+TABLES_LAYOUT = "v3"
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
+def job_folder(spark: SparkSession, job: str, source: str, rules: str = "") -> str:
     """Stable folder for the tables a job keeps for one source location.
 
     Reruns of the same job over the same source use the same folder, so
     they replace rather than duplicate their earlier output, and streams
-    and incremental tables resume from it.
+    and incremental tables resume from it. Tables whose rows depend on
+    the configuration pass its ``rules_key``: other rules, another folder.
     """
     place = getattr(source, "location", source)
     digest = hashlib.sha1(os.path.abspath(place).encode("utf-8")).hexdigest()[:12]
     base = shared_dir(spark)
-    return f"{base.rstrip('/')}/parcelcap-tables/{TABLES_LAYOUT}/{job}/{digest}"
+    return "/".join(filter(None, [f"{base.rstrip('/')}/parcelcap-tables/{TABLES_LAYOUT}/{job}/{digest}", rules]))

@@ -1,20 +1,19 @@
-"""The report sink: display formats and a replace-on-success table write.
+"""The report sink: display formats and a table that is replaced as a whole.
 
 The report is published as a table folder (Parquet, or CSV with a header)
-with the spreadsheet header spelling that report consumers expect. The new
-result is computed and saved in the checkpoint folder first and only then
-written over the previous report, so a run that fails while computing never
-leaves a half-written or cleared report. An empty result still writes a
-table with the six columns.
+with the spreadsheet header spelling that report consumers expect. Readers get
+the previous report until the new one is complete, also when a run stops while
+it computes or writes. An empty result still writes a table with the six columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcap.plans.capacity import conform_report
-from parcelcap.session import checkpointed
+from parcelcap.schemas import PUBLISHED_REPORT
+from parcelcap.sources.published import current_folder, publish
 
 
 def format_report(report: DataFrame) -> DataFrame:
@@ -32,30 +31,15 @@ def format_report(report: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite the table at ``path`` with ``df`` after materialising it."""
-    ready = checkpointed(df)
-    writer = ready.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.option("header", "true").csv(path)
-    elif fmt == "parquet":
-        writer.parquet(path)
-    else:
-        raise ValueError(f"unsupported report format {fmt!r}")
-
-
-def read_table(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.parquet(path)
+def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The report that is published at ``path``."""
+    reader = spark.read.schema(PUBLISHED_REPORT)
+    folder = current_folder(spark, path)
+    return reader.option("header", "true").csv(folder) if fmt == "csv" else reader.parquet(folder)
 
 
 def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Publish ``report`` at ``path``, replacing the previous report, and
     return the rows read back from the written table."""
-    formatted = format_report(report)
-    write_table(formatted.coalesce(1), path, fmt)
-    return read_table(report.sparkSession, path, formatted.schema, fmt)
+    publish(format_report(report).coalesce(1), path, fmt)
+    return read_report(report.sparkSession, path, fmt)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelcap.schemas import SOURCE_SCHEMAS
+from parcelcap.sources.relational import read_in_parts
 
 
 class SourceSchemaError(ValueError):
@@ -114,9 +115,9 @@ def read_source(
     """Load one source table with its declared schema.
 
     ``fmt`` is ``parquet`` (``location`` is the folder holding the tables) or
-    ``jdbc`` (``location`` is the JDBC URL; ``options`` may carry
-    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
-    for a parallel read, plus credentials).
+    ``jdbc`` (``location`` is the JDBC URL; ``options`` carry credentials). A
+    relational table is read in even parts by its first column, the key, unless
+    ``options`` say how: with ``partitionColumn`` and its bounds, or a ``query``.
     """
     declared = SOURCE_SCHEMAS[table]
     if fmt == "parquet":
@@ -131,8 +132,13 @@ def read_source(
             _VERIFIED.add((path, version))
         return raw.select(*declared.fieldNames())
     elif fmt == "jdbc":
-        opts = {"url": location, "dbtable": table, **dict(options or {})}
-        raw = safely_cast(spark.read.format("jdbc").options(**opts).load(), declared)
+        opts = dict(options or {})
+        if "partitionColumn" in opts or "query" in opts:
+            source = {} if "query" in opts else {"dbtable": table}
+            raw = spark.read.format("jdbc").options(**{"url": location, **source, **opts}).load()
+        else:
+            raw = read_in_parts(spark, location, opts.pop("dbtable", table), declared.fieldNames()[0], opts)
+        raw = safely_cast(raw, declared)
     else:
         raise ValueError(f"unsupported source format {fmt!r}")
     check_schema(table, raw.schema, declared)
@@ -157,6 +163,10 @@ class Tables(Mapping[str, DataFrame]):
         frames = dict(frames)
         return cls(frames.__getitem__, frames)
 
+    def replacing(self, name: str, df: DataFrame) -> "Tables":
+        """The same tables with another one in place of ``name``."""
+        return Tables(lambda other: df if other == name else self[other], self._names, self.location)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)

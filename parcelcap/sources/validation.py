@@ -6,14 +6,15 @@ labelled with the check, to ``<quarantine>/<table>`` partitioned by check,
 and the counts are read back from that table. Checks on one column carry
 its name, as ``bad_json:shop_order.metadata``. A quarantined row is a
 distinct row with ``copies``, the number of failing rows it stands for
-(for exact repeats, its extra copies). Whole rows are shuffled once per table.
+(for exact repeats, its extra copies). Only failing rows are shuffled whole.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcap import functions as X
@@ -41,41 +42,39 @@ def check_names(table: str) -> list[str]:
     return names
 
 
+def _grouped(df: DataFrame) -> DataFrame:
+    """Distinct rows with ``copies``. Copies collapse in each task, and the rest is dealt by whole rows, not by key."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def failing_rows(tables: Tables, table: str) -> DataFrame:
     """All failing rows of ``table`` with ``check_name`` and ``copies``.
 
-    Rows are dealt once, by the table's key; copies and repeated keys are then
-    counted where they lie. A reference is checked on its distinct non-null
-    values alone, and only rows with a missing one are fetched.
+    Keys and references are counted first, by their values alone. Only the rows
+    that such a count names are then fetched, and null keys and invalid JSON are
+    found where they lie. So rows that pass are never shuffled.
     """
     df = tables[table]
-    cols = df.columns
-    key = cols[0]
-    dealt = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    rows = dealt.withColumn("_key_rows", F.sum("_n").over(Window.partitionBy(key)))
-    n = F.col("_n")
-
-    def check(failed, name: str, copies) -> F.Column:
-        return F.when(failed, F.struct(F.lit(name).alias("name"), copies.cast("long").alias("copies")))
-
-    checks = [
-        check(F.col(key).isNull(), "null_key", n),
-        check(F.col(key).isNotNull() & (F.col("_key_rows") > 1), "repeated_key", n),
-        check(n > 1, "exact_repeat", n - 1),
-    ]
+    key = df.columns[0]
+    keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = checkpointed(keys.where("rows > 1").select(key))
+    # Equal rows have equal keys, so these are the only ones that can repeat exactly.
+    alike = _grouped(df.where(F.col(key).isNull()).unionByName(df.join(checked_broadcast(repeated), key, "left_semi")))
+    check = lambda name, copies: F.struct(copies.alias("copies"), name.alias("check_name"))
+    checks = F.array(
+        check(F.when(F.col(key).isNull(), "null_key").otherwise("repeated_key"), F.col("copies")),
+        check(F.lit("exact_repeat"), F.col("copies") - 1),
+    )
+    parts = [alike.select(*df.columns, F.inline(F.filter(checks, lambda c: c["copies"] > 0)))]
     for c in JSON_COLUMNS.get(table, ()):
-        checks.append(check(~X.valid_json(c), f"bad_json:{table}.{c}", n))
-    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    exploded = rows.select(*cols, F.explode(failed).alias("_check"))
-    out = exploded.select(*cols, F.col("_check.name").alias("check_name"), F.col("_check.copies").alias("copies"))
+        parts.append(_grouped(df.where(~X.valid_json(c))).withColumn("check_name", F.lit(f"bad_json:{table}.{c}")))
     for (t, c), (ref_table, ref_key) in REFERENCES.items():
-        if t != table:
-            continue
-        keys = tables[ref_table].select(F.col(ref_key).alias(c))
-        missing = checkpointed(df.where(F.col(c).isNotNull()).select(c).distinct().join(keys, c, "left_anti"))
-        dangling = df.join(checked_broadcast(missing), c, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-        out = out.unionByName(dangling.withColumn("check_name", F.lit(f"dangling_ref:{t}.{c}")))
-    return out
+        if t == table:
+            known = tables[ref_table].select(F.col(ref_key).alias(c))
+            missing = checkpointed(df.where(F.col(c).isNotNull()).select(c).distinct().join(known, c, "left_anti"))
+            dangling = _grouped(df.join(checked_broadcast(missing), c, "left_semi").select(*df.columns))
+            parts.append(dangling.withColumn("check_name", F.lit(f"dangling_ref:{t}.{c}")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _check_table(spark: SparkSession, tables: Tables, table: str, quarantine: str) -> list[tuple]:

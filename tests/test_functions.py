@@ -36,10 +36,23 @@ def test_json_text_of_delivery_date(spark):
     assert got == [None, None, "20240604", "20240604", "2024-06-04", None, None, None]
 
 
+def test_only_valid_json_is_read(spark):
+    # Broken on purpose, for the test.
+    invalid = [
+        "{'a':'20240604'}", '{"a":"x\ty"}', "['12']", "[12", "1 2", "1,2", "1],[2", '{"a":1}}', '{"a":1} {"b":2}', "", "tru", "01",
+        '{"a":"\\q"}', '{"v":1},{"w":2}', '1,"\x01end"',
+    ]
+    valid = ["{}", " [ 7 ,\t1 ] ", '{"a":1,"a":2}', '"x"', "null", "-1.5e3", '{"a":"it\'s \\"so\\" \\u00e9"}', '{"memo":"' + "é y\\n" * 20000 + '"}']
+    got = one_column(spark, [*invalid, *valid, None], "t STRING").select(X.valid_json("t")).collect()
+    assert [r[0] for r in got] == [False] * len(invalid) + [True] * len(valid) + [None]
+
+
 @pytest.mark.parametrize(
     "available, per_parcel, expected",
     [(19500.0, 400.0, 48), (0.0, 400.0, 0), (19500.0, 0.0, 0), (19500.0, float("nan"), 0),
-     (19500.0, -400.0, -49), (19500.0, None, 0), (19500.0, float("inf"), 0), (None, 400.0, 0)],
+     (19500.0, -400.0, -49), (19500.0, None, 0), (19500.0, float("inf"), 0), (None, 400.0, 0),
+     # No finite quotient: nothing is known about the capacity.
+     (54.0, 3e-307, 0)],
 )
 def test_max_capacity(spark, available, per_parcel, expected):
     df = spark.createDataFrame([(available, per_parcel)], "a DOUBLE, p DOUBLE")

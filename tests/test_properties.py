@@ -17,8 +17,12 @@ from parcelcap.sources.tables import Tables, load_tables
 from conftest import assert_same_rows, source_dir
 
 
+# Seconds per parcel that an area or a prediction can have.
+RATES = st.one_of(st.just(0.0), st.floats(0.01, 2000), st.floats(-2000, -0.01))
+
+
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.tuples(st.floats(0, 86400), st.floats(0, 86400), st.floats(-2000, 2000)), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.floats(0, 86400), st.floats(0, 86400), RATES), min_size=1, max_size=40))
 def test_capacity_never_falls_as_available_time_rises(spark, triples):
     rows = [(min(a, b), max(a, b), p) for a, b, p in triples]
     df = spark.createDataFrame(rows, "lo DOUBLE, hi DOUBLE, p DOUBLE")

@@ -17,7 +17,7 @@ from parcelcap.config import DEFAULT_CONFIG as CFG
 from parcelcap.plans import availability, history, shifts
 from parcelcap.schemas import PUBLISHED_REPORT, REPORT, SOURCE_SCHEMAS, SOURCE_TABLES
 from parcelcap.sources import validation
-from parcelcap.sources.report import format_report, write_report
+from parcelcap.sources.report import format_report, read_report, write_report
 from parcelcap.sources.tables import SourceSchemaError, check_schema, load_tables, read_source, safely_cast
 from parcelcap.streaming import timetable as streaming
 
@@ -40,7 +40,7 @@ def test_report_round_trip_and_empty_header(spark):
     assert len(again) == 2
     empty = write_report(report.limit(0), path)
     assert empty.count() == 0 and empty.columns == back.columns.tolist()
-    assert spark.read.parquet(path).columns == back.columns.tolist()
+    assert read_report(spark, path).columns == back.columns.tolist()
     csv_path = os.path.join(scratch(), "report_csv")
     assert write_report(report, csv_path, fmt="csv").count() == 2
     assert format_report(report).schema.fieldNames() == back.columns.tolist()
@@ -103,7 +103,7 @@ def test_history_upsert_in_steps_equals_one_pass_and_reruns_are_idempotent(spark
     stepped = history.shift_history_upsert(spark, tables, table, through, CFG).toPandas()
     again = history.shift_history_upsert(spark, tables, table, through, CFG).toPandas()
     rerun = history.shift_history_upsert(spark, tables, table, through, CFG, rerun_from=dt.date(2024, 5, 20)).toPandas()
-    start = history.earliest_departure_date(tables, CFG)
+    start = min(history.departure_digests(tables, CFG))
     one_pass = shifts.training_shifts(tables, CFG.for_departure_dates(start, through)).toPandas()
     for df in (stepped, again, rerun):
         assert_same_rows(df, one_pass)
