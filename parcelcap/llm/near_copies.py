@@ -11,6 +11,11 @@ fixed reference fingerprints (pivots) discards most pairs: by the triangle
 inequality, a pair within ``distance`` bits differs by no more in any column.
 The rest is verified bit by bit.
 
+A file that holds too many fingerprints isn't compared. Two of them within three
+bits also agree on at least one of four parts of the bits that are still free, so
+its fingerprints are dealt on by each of these parts, again until no file is too
+large. Tasks pass such files on piece by piece and never hold one whole.
+
 A null text counts as empty and has fingerprint zero. Equal fingerprints are
 compared once, whatever their number of copies. A null identifier takes part,
 but never names a group that has another member.
@@ -19,20 +24,23 @@ but never names a group that has another member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcap.llm.components import component_roots
-from parcelcap.llm.tables import groups_together, pieces, saved, text_or_empty
+from parcelcap.llm.tables import pieces, saved, text_or_empty
 
 SHINGLE_WORDS = 3
 DISTANCE = 3
 SEED = 42
+#: Fingerprints that are compared in one file.
+FILE_FINGERPRINTS = 4096
 #: Reference fingerprints; more of them discard more pairs before the last check.
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 24, dtype=np.uint64)
 
@@ -129,23 +137,88 @@ def close_pairs(keys: np.ndarray, values: np.ndarray, distance: int) -> tuple[np
     return spanning_links(*map(np.concatenate, zip(*links, strict=True)))
 
 
-def close_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """(node, other): links that join all fingerprints within ``distance`` bits, directly or in steps."""
-    masks = _block_masks(distance)
+def finer_masks(mask: int, distance: int) -> list[int]:
+    """The mask with each of ``distance + 1`` parts of its free bits: fingerprints within ``distance`` bits that agree on it agree on one of these."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    parts = [free[i :: distance + 1] for i in range(distance + 1)]
+    return [mask | sum(1 << bit for bit in part) for part in parts]
+
+
+def files_up_to(batches: Iterator[pa.RecordBatch], most: int, rows: int = 1 << 16) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by file (the first column), with a flag for those of files with more than ``most`` rows.
+
+    Files up to that size are never split; larger ones come in pieces.
+    """
+    held: list[pa.RecordBatch] = []
+    count, large = 0, None
+
+    def flagged(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        files, places, sizes = np.unique(table.column(0).to_numpy(), return_inverse=True, return_counts=True)
+        return table, (sizes > most)[places] | (files == large)[places] if large is not None else (sizes > most)[places]
+
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        files = table.column(0).to_numpy()
+        last = int((files == files[-1]).argmax())
+        # What is held of the last file already shows whether it is too large.
+        cut = len(files) if len(files) - last > most or files[-1] == large else last
+        if cut:
+            yield flagged(table.slice(0, cut))
+        large = files[-1] if cut == len(files) else None
+        held = table.slice(cut).to_batches()
+        count = len(files) - cut
+    if held:
+        yield flagged(pa.Table.from_batches(held))
+
+
+def _compared(filed: DataFrame, distance: int, most: int) -> DataFrame:
+    """Links within each file (file, mask, fingerprint) as (node, other, null), and the rows of large files as (fingerprint, null, mask)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups_together(batches):
-            keys, values = table.column(0).to_numpy(), table.column(1).to_numpy().view(np.uint64)
-            links = [pa.array(side.view(np.int64)) for side in close_pairs(keys, values, distance)]
-            yield pa.RecordBatch.from_arrays(links, ["node", "other"])
-
-    value = F.col("fingerprint")
-    signed = [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
-    filed = distinct.select(
-        F.explode(F.array(*(F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)))).alias("file"),
-        "fingerprint",
-    )
-    return filed.repartition("file").sortWithinPartitions("file").mapInArrow(run, "node long, other long").distinct()
+        for table, large in files_up_to(batches, most):
+            keys, values = (table.column(i).to_numpy()[~large] for i in (0, 2))
+            node, other = (pa.array(side.view(np.int64)) for side in close_pairs(keys, values.view(np.uint64), distance))
+            yield pa.RecordBatch.from_arrays([node, other, pa.nulls(len(node), pa.int64())], ["node", "other", "mask"])
+            if large.any():
+                left = table.filter(pa.array(large)).combine_chunks()
+                columns = [left["fingerprint"].combine_chunks(), pa.nulls(len(left), pa.int64()), left["mask"].combine_chunks()]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "other", "mask"])
+
+    return filed.repartition("file").sortWithinPartitions("file").mapInArrow(run, "node long, other long, mask long")
+
+
+def _filed(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    """Every fingerprint in one file for each mask: all that agree with it on the mask's bits."""
+    value, mask = F.col("fingerprint"), F.col("mask")
+    file = F.xxhash64(mask, value.bitwiseAND(mask)).alias("file")
+    return fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(file, "mask", "fingerprint")
+
+
+def _signed(masks: list[int]) -> list[int]:
+    return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
+
+
+def close_fingerprints(distinct: DataFrame, distance: int = DISTANCE, most: int = FILE_FINGERPRINTS) -> DataFrame:
+    """(node, other): links that join all fingerprints within ``distance`` bits, directly or in steps."""
+    # Fingerprints that agree on all but ``distance`` bits always fit into one file.
+    most = max(most, 2**distance)
+    masks = F.array(*map(F.lit, _signed(_block_masks(distance))))
+    rounds = []
+    filed = _filed(distinct.select("fingerprint"), masks)
+    while True:
+        found = saved(_compared(filed, distance, most), "close-fingerprints")
+        rounds.append(found.where("other is not null").select("node", "other"))
+        large = found.where("mask is not null").select(F.col("node").alias("fingerprint"), "mask").distinct()
+        # One row for each way in which bits were chosen so far.
+        chosen = [row.mask for row in large.select("mask").distinct().collect()]
+        if not chosen:
+            return reduce(DataFrame.unionByName, rounds).distinct()
+        finer = distinct.sparkSession.createDataFrame([(mask, _signed(finer_masks(mask % 2**64, distance))) for mask in chosen], "mask long, finer array<long>")
+        filed = _filed(large.join(F.broadcast(finer), "mask").drop("mask"), F.col("finer"))
 
 
 def near_copy_groups(

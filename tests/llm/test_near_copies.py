@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from corpora import ODD_TEXTS, prose, table
 
-from parcelcap.llm.near_copies import close_pairs, drop_near_copies, fingerprint, near_copy_groups
+from parcelcap.llm.near_copies import close_fingerprints, close_pairs, drop_near_copies, files_up_to, fingerprint, near_copy_groups, spanning_links
 
 ROWS = [
     *enumerate(ODD_TEXTS),
@@ -61,6 +62,30 @@ def test_no_close_pair_is_lost():
         assert root[i] == want
 
 
+def test_crowded_files_are_dealt_on_without_losing_a_link(spark):
+    draw = np.random.default_rng(4)
+    # All agree on their upper half, as the texts of one template do.
+    values = np.unique(draw.integers(0, 2**13, 1500, dtype=np.uint64) * np.uint64(37) | np.uint64(0xABCD1234 << 32))
+    given = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long").repartition(4)
+    want = close_pairs(np.zeros(len(values), np.int64), values, 3)
+    for most in (8, 100, 10_000):
+        links = [(r.node % 2**64, r.other % 2**64) for r in close_fingerprints(given, 3, most).collect()]
+        got = spanning_links(*np.array(links, np.uint64).T)
+        assert sorted(zip(*map(np.ndarray.tolist, got))) == sorted(zip(*map(np.ndarray.tolist, want)))
+
+
+def test_files_come_whole_or_flagged():
+    sizes = [3, 700, 2, 40, 41, 5000, 1, 40]
+    files = np.repeat(np.arange(len(sizes)), sizes)
+    batches = [pa.RecordBatch.from_arrays([pa.array(files[i : i + 30])], ["file"]) for i in range(0, len(files), 30)]
+    seen = {}
+    for part, large in files_up_to(iter(batches), 40, 100):
+        for file, flag in zip(part["file"].to_pylist(), large.tolist()):
+            seen.setdefault((file, flag), []).append(id(part))
+    assert {key: len(parts) for key, parts in seen.items()} == {(i, n > 40): n for i, n in enumerate(sizes)}
+    assert all(len(set(parts)) == 1 for (_, flag), parts in seen.items() if not flag)
+
+
 def test_one_row_of_each_group_stays(spark):
     given = table(spark, ROWS)
     got = drop_near_copies(given)
