@@ -11,6 +11,9 @@ words too: the scan passes over such an element if its text is worth less than
 that, and reads it like any other if it is worth more. So a page whose whole text
 stands in a form, or in a wrapper named after its sidebar, keeps its text.
 
+A stretch inside an article or main element is widened to all of it: short first
+and last lines count, however many pictures or empty cells stand beside them.
+
 Null pages count as empty, and a page without text gives an empty text.
 Unclosed and cut-off markup is accepted.
 """
@@ -274,6 +277,19 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return bounds
 
 
+def widened(found: list[Token], begin: int, end: int) -> tuple[int, int]:
+    """The bounds of the innermost article or main element around a stretch; the stretch itself if there is none."""
+    still_open: list[tuple[str, int]] = []
+    for i, (name, _) in enumerate(found):
+        if name in _TEXT_HOLDERS and i < begin:
+            still_open.append((name, i))
+        elif name and name[0] == "/" and still_open and name[1:] == still_open[-1][0]:
+            _, start = still_open.pop()
+            if i >= end:
+                return start, i
+    return (still_open[-1][1], len(found)) if still_open else (begin, end)
+
+
 def learned_costs(pages: list[str], rounds: int = 5) -> dict[str, float]:
     """Tag costs under which the best stretch of each labelled page is its article."""
     costs: dict[str, float] = {}
@@ -302,6 +318,8 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     """The best stretch's text, one line for each block."""
     found = readable(html or "")
     begin, end = best_stretch(_scores(found, costs))
+    if begin < end:
+        begin, end = widened(found, begin, end)
     blocks, open_block = [], []
     for name, text in found[begin:end]:
         if name is None:

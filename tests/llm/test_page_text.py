@@ -1,5 +1,7 @@
 """Main text of pages that are made up for the tests."""
 
+import random
+
 import pytest
 from corpora import prose
 
@@ -65,6 +67,25 @@ def test_very_long_odd_pages_end_quickly(html):
     main_text(html, COSTS)
 
 
+def test_an_article_keeps_its_first_and_last_lines():
+    text, pictures, cells = prose(90, 60), "<figure><img></figure>" * 40, "<table>" + "<tr><td></td></tr>" * 200 + "</table>"
+    body = f"<p>Short intro text</p>{pictures}<p>{text}</p>{cells}<p>Closing words stay here</p>"
+    lines = f"Short intro text\n{text}\nClosing words stay here"
+    outside = f"<div>{'<b></b>' * 99}<p>Elsewhere</p></div>"
+    for html in (f"<article>{body}</article>", f"{outside}<article>{body}</article>{outside}", f"<main><p>Front</p>{'<hr>' * 99}<article>{body}</article></main>", f"{outside}<article>{body}"):
+        assert main_text(html, {"figure": 2.0, "b": 1.0, "hr": 1.0, "td": 1.0}) == lines
+    # Without such an element the scan alone decides.
+    assert main_text(f"<div>{body}</div>", {"figure": 2.0, "td": 1.0}) == text
+
+
+def test_best_stretch_equals_the_best_of_all():
+    draw = random.Random(2)
+    for _ in range(300):
+        scores = [draw.randrange(-5, 6) for _ in range(draw.randrange(12))]
+        begin, end = best_stretch(scores)
+        assert sum(scores[begin:end]) == max(sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(a, len(scores) + 1))
+
+
 def test_best_stretch():
     assert best_stretch([]) == best_stretch([-1.0]) == (0, 0)
     assert best_stretch([2, -3, 4, -1, 2, -9, 1]) == (2, 5)
