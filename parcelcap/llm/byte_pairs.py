@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 
 from parcelcap.llm.tables import pieces, text_or_empty
 
-#: Distinct words whose ids one Python worker remembers.
+#: Distinct words whose ids one Python worker remembers, and their characters: text without blanks makes long words.
 REMEMBERED_WORDS = 300_000
+REMEMBERED_CHARACTERS = 8 << 20
 #: Text whose new words are encoded together.
 LEARNED_BYTES = 16 << 20
 
@@ -70,6 +71,7 @@ class BytePairs:
         self._codes = codes[self._ranks]
         self._split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._known: dict[str, bytes] = {}
+        self._characters = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or -1 where no rule merges it."""
@@ -139,8 +141,9 @@ class BytePairs:
     def learn(self, texts: Iterable[str]) -> None:
         """Encode every word of these texts that is not remembered, all at once."""
         known = self._known
-        if len(known) > REMEMBERED_WORDS or not known:
+        if len(known) > REMEMBERED_WORDS or self._characters > REMEMBERED_CHARACTERS or not known:
             known.clear()
+            self._characters = 0
             known.update((token, np.array([number], "<u4").tobytes()) for token, number in self.special.items())
         new: set[str] = set()
         for text in texts:
@@ -150,6 +153,7 @@ class BytePairs:
         words.difference_update(known)
         ordered = list(words)
         known.update(zip(ordered, self.encode_words([word.encode("utf-8", "replace") for word in ordered]), strict=True))
+        self._characters += sum(map(len, new)) + sum(map(len, ordered))
         for stretch in new.difference(words):
             known[stretch] = b"".join(map(known.__getitem__, _WORD.findall(stretch)))
 

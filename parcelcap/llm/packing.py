@@ -29,8 +29,9 @@ END_TOKEN = 1
 SLACK = 8
 #: Items that one packing task takes.
 TASK_ITEMS = 1 << 16
-#: Distinct words whose ids one Python worker remembers.
+#: Distinct words whose ids one Python worker remembers, and their bytes: text without blanks makes long words.
 REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 16 << 20
 
 
 #: Signs that, after a letter or digit, are tokenised apart from what precedes them.
@@ -48,6 +49,7 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.size = 0
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -62,12 +64,14 @@ class WordTokenizer(dict):
         else:
             ids = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         self[word] = ids
+        self.size += len(word)
         return ids
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
             self.clear()
+            self.size = 0
         # Bytes split at ASCII white space only; other white space is left to the library.
         return np.frombuffer(b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split())), np.uint32)
 

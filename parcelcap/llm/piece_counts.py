@@ -23,8 +23,11 @@ from pyspark.sql import DataFrame
 from parcelcap.llm.byte_pairs import byte_pairs
 from parcelcap.llm.tables import pieces, text_or_empty
 
-#: Distinct words whose counts one Python worker remembers.
+#: Distinct words whose counts one Python worker remembers, and their bytes: text without blanks makes long words.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 32 << 20
+#: Words are read together, a byte of each at a time; longer ones are read alone.
+LONG_WORD = 2000
 _NOWHERE = -1
 
 
@@ -59,9 +62,33 @@ class PieceCounter:
         steps = sorted((node * 256 + byte, child) for node, found in enumerate(children) for byte, child in found.items())
         self._steps, self._goals = (np.array(column, np.int64) for column in zip(*steps, strict=True)) if steps else (np.array([-1]), np.array([0]))
         self._link, self._popped = np.array(link), np.array(popped)
+        self._alone = dict(zip(self._steps.tolist(), self._goals.tolist())), link, popped
+
+    def count_alone(self, word: bytes) -> int:
+        """Number of pieces of one word, in time that grows with its length."""
+        steps, link, popped = self._alone
+        node = total = 0
+        for byte in word:
+            while node != _NOWHERE and (goal := steps.get(node * 256 + byte)) is None:
+                total += popped[node]
+                node = link[node]
+            if node == _NOWHERE:
+                return 1
+            node = goal
+        while node > 0:
+            total += popped[node]
+            node = link[node]
+        return 1 if node == _NOWHERE else total
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Number of pieces of every word."""
+        counts = np.zeros(len(words), np.int64)
+        long = np.fromiter((len(word) > LONG_WORD for word in words), bool, len(words))
+        counts[~long] = self._count_together([word for word in words if len(word) <= LONG_WORD])
+        counts[long] = [self.count_alone(word) for word in words if len(word) > LONG_WORD]
+        return counts
+
+    def _count_together(self, words: list[bytes]) -> np.ndarray:
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         data = np.frombuffer(b"".join(words[i] for i in order), np.uint8)
         sizes = np.array([len(words[i]) for i in order], np.int64)
@@ -105,12 +132,15 @@ def count_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, known = _counter(tokenizer)
+        size = sum(map(len, known))
         for batch in pieces(batches):
             split = [text.as_py().encode("utf-8", "replace").split() for text in batch.column(1)]
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > REMEMBERED_WORDS or size > REMEMBERED_BYTES:
                 known.clear()
+                size = 0
             new = list({word for words in split for word in words if word not in known})
             known.update(zip(new, counter.count([b" " + word for word in new]).tolist(), strict=True))
+            size += sum(map(len, new))
             totals = [sum(map(known.__getitem__, words)) for words in split]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, split), pa.int64()), pa.array(totals, pa.int64())], [id_column, "n_words", "n_pieces"]

@@ -2,11 +2,13 @@
 
 import os
 import random
+import time
 
 import pytest
 from corpora import ODD_TEXTS, prose, table
 
 from parcelcap.llm.byte_pairs import BytePairs, decode_texts, encode_texts
+from parcelcap.llm.packing import WordTokenizer
 from parcelcap.llm.piece_counts import PieceCounter, count_pieces
 
 
@@ -58,7 +60,31 @@ def test_counts_equal_greedy_matching():
         for _ in range(60):
             vocabulary = {bytes(draw.choices(letters, k=draw.randrange(1, 6))) for _ in range(draw.randrange(1, 12))}
             words = [bytes(draw.choices(letters, k=draw.randrange(0, 15))) for _ in range(60)]
-            assert PieceCounter(vocabulary).count(words).tolist() == [plain_count(w, vocabulary) for w in words]
+            counter, want = PieceCounter(vocabulary), [plain_count(w, vocabulary) for w in words]
+            assert counter.count(words).tolist() == want
+            assert [counter.count_alone(w) for w in words if w] == [n for n, w in zip(want, words) if w]
+
+
+def test_a_word_of_several_megabytes_takes_seconds(path):
+    counter = PieceCounter(BytePairs(path).spelling)
+    word = b"abcdefghij" * 300_000
+    begin = time.monotonic()
+    eleven, ten = counter.count([b"abcdefghij" * 11, b"abcdefghij" * 10])
+    assert counter.count([word, b"ab"])[0] == ten + (300_000 - 10) * (eleven - ten)
+    assert time.monotonic() - begin < 60
+
+
+def test_words_without_blanks_are_forgotten_by_size(path, monkeypatch):
+    monkeypatch.setattr("parcelcap.llm.byte_pairs.REMEMBERED_CHARACTERS", 50_000)
+    monkeypatch.setattr("parcelcap.llm.packing.REMEMBERED_BYTES", 50_000)
+    own, words = BytePairs(path), WordTokenizer(path.replace("byte_bpe_50k", "word_bpe_49k"))
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
+    for i in range(40):
+        text = prose(i, 300).replace(" ", "")
+        own.learn([text])
+        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        words.ids(text)
+        assert sum(map(len, own._known)) < 120_000 and sum(map(len, words)) < 120_000
 
 
 def test_counts_of_documents(spark, path):
