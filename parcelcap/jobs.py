@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelcap.config import DEFAULT_CONFIG, RunConfig
 from parcelcap.ml import duration_model as DM
-from parcelcap.plans import assignment, availability, capacity, demand, facts, monitoring, replay, shifts, training
+from parcelcap.plans import assignment, availability, capacity, demand, facts, monitoring, planning, replay, shifts, timetable_versions, training
 from parcelcap.plans.run import DailyRun, dataset_preview as _dataset_preview, run_summary as _run_summary
 from parcelcap.operators.ranking import positioned
 from parcelcap.plans import history
@@ -392,6 +392,19 @@ def couriers_needed(spark: SparkSession, source: str, config: Config = DEFAULT_C
     return capacity.couriers_needed(daily(spark, source, config).ratio_report)
 
 
+def capacity_risk(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How many past shifts would have finished the published capacity in time, and the load that nine in ten would."""
+    run = daily(spark, source, config)
+    return planning.capacity_risk(checkpointed(run.ratio_report), training.unrepeated_courier_days(run.training_shifts))
+
+
+def week_ahead_couriers(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Expected parcels and couriers of each area for the next seven days, tested on the last seven."""
+    # At most one row per area and date.
+    volume = checkpointed(area_daily_volume(spark, source, config))
+    return planning.week_ahead_couriers(volume, capacity_from_rates(spark, source, config), config)
+
+
 def parcel_assignment(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Today's backlog dealt to the couriers on today's roster, within capacity."""
     return assignment.parcel_assignment(load_tables(spark, source), checkpointed(daily(spark, source, config).ratio_report), config)
@@ -474,6 +487,12 @@ def shift_history_upsert(spark: SparkSession, source: str, config: Config = DEFA
     )
 
 
+def timetable_history(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every version of an item's timetable row that a nightly run saw, kept by the run that first saw it."""
+    path = job_folder(spark, "timetable_history", source, f"{config.as_of:%H%M%S}")
+    return timetable_versions.timetable_history(spark, load_tables(spark, source), path, config)
+
+
 def availability_profile_backfill(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Availability profiles replayed for the last 28 nightly runs."""
     last = config.as_of.date()

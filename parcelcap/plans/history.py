@@ -38,6 +38,10 @@ from parcelcap.session import checkpointed
 from parcelcap.sources.tables import Tables
 
 
+#: Tasks that write one date of a table with many rows. Adaptive execution puts small ones together.
+SPREAD = 64
+
+
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -49,9 +53,12 @@ def dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
 
-def write_dates(df: DataFrame, path: str, column: str, dates: Mapping[dt.date, str | None]) -> None:
+def write_dates(df: DataFrame, path: str, column: str, dates: Mapping[dt.date, str | None], spread_by: str | None = None) -> None:
     """Replace the partitions of the given dates; each may have a digest of what it was computed from.
 
+    A date is written by one task, or by up to ``SPREAD`` if its rows are many and
+    ``spread_by`` names a column that tells them apart.
+
     Each date also gets one row with ``finished`` set and its digest. It makes
     a date without results replace its earlier ones, and it records which dates
     are complete: a partition appears with its record or not at all.
@@ -61,7 +68,7 @@ def write_dates(df: DataFrame, path: str, column: str, dates: Mapping[dt.date, s
     )
     rows = df.withColumn("finished", F.lit(False)).unionByName(records, allowMissingColumns=True)
     (
-        checkpointed(rows.repartition(column))
+        checkpointed(rows.repartition(column, *([F.pmod(F.xxhash64(spread_by), F.lit(SPREAD))] if spread_by else [])))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", "5000000")
