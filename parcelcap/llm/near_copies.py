@@ -39,8 +39,10 @@ from parcelcap.llm.tables import pieces, saved, text_or_empty
 SHINGLE_WORDS = 3
 DISTANCE = 3
 SEED = 42
-#: Fingerprints that are compared in one file.
-FILE_FINGERPRINTS = 4096
+#: Fingerprints that are compared in one file, in about a minute. The variants of one
+#: text differ in a dozen bits at most, so they stay below this; what exceeds it is
+#: spread over many bits, and dealing it on takes it apart.
+FILE_FINGERPRINTS = 1 << 16
 #: Reference fingerprints; more of them discard more pairs before the last check.
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 24, dtype=np.uint64)
 
