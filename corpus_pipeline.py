@@ -15,7 +15,7 @@ from parcelcap.llm.line_quality import keep_good_documents, line_model
 from parcelcap.llm.near_copies import drop_near_copies
 from parcelcap.llm.packing import pack_documents
 from parcelcap.llm.private_data import mask_private_data
-from parcelcap.llm.tables import saved
+from parcelcap.llm.tables import SAVED, keep_newest, saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table; each result is saved before the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """All stages over the documents table; each result is saved before the next.
+
+    What a stage saved on its way is removed once its result is saved, so only the
+    last result stays.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), len(SAVED)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        keep_newest(spark, before)
     return docs

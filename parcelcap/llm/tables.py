@@ -6,13 +6,15 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcap.session import shared_dir
 
 #: Text that one Python step holds at a time.
 BATCH_BYTES = 8 << 20
+#: Folders of the tables that this process has saved and not removed, oldest first.
+SAVED: list[str] = []
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -24,9 +26,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/parcelcap-text/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    SAVED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_newest(spark: SparkSession, since: int) -> None:
+    """Remove the tables saved after the first ``since``, except the newest, which holds what the others led to."""
+    for folder in SAVED[since:-1]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    del SAVED[since:-1]
+
+
 def text_or_empty(documents: DataFrame, column: str) -> Column:
     """The text column, with null as the empty text."""
     return F.coalesce(documents[column].cast("string"), F.lit(""))
