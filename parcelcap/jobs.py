@@ -13,8 +13,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelcap import functions as X
 from parcelcap.config import DEFAULT_CONFIG, RunConfig
+from parcelcap.ml import courier_pace
 from parcelcap.ml import duration_model as DM
 from parcelcap.plans import assignment, availability, capacity, demand, facts, monitoring, planning, replay, shifts, timetable_versions, training
 from parcelcap.plans.run import DailyRun, dataset_preview as _dataset_preview, run_summary as _run_summary
@@ -398,6 +401,16 @@ def capacity_risk(spark: SparkSession, source: str, config: Config = DEFAULT_CON
     return planning.capacity_risk(checkpointed(run.ratio_report), training.unrepeated_courier_days(run.training_shifts))
 
 
+def courier_capacity(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Parcels that each courier on today's roster can deliver, at their own pace in their area."""
+    run = daily(spark, source, config)
+    shifts_of_days = checkpointed(training.unrepeated_courier_days(run.training_shifts))
+    dispatches = demand.roster_dispatches(run.tables, demand.active_dispatch_rule(config), config).select(
+        "dispatch_id", F.col("rider_id").alias("user_id"), X.area_of("code").alias("area")
+    )
+    return courier_pace.courier_capacity(dispatches, shifts_of_days, run.availability_profile, config.calendar.run_day)
+
+
 def week_ahead_couriers(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Expected parcels and couriers of each area for the next seven days, tested on the last seven."""
     # At most one row per area and date.
