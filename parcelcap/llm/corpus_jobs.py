@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcap.llm.byte_pairs import decode_texts, encode_texts
@@ -52,12 +53,17 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return judge_documents(documents, line_model(documents, _table(spark, source, "labels")))
 
 
+def _counts(spans: str, kinds: Mapping[str, object]) -> list[Column]:
+    """Number of spans of each kind, as n_<name>."""
+    found = F.transform(spans, lambda span: span["kind"])
+    return [(F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{name}") for name, kind in kinds.items()]
+
+
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Personal data found in every document: counts by kind, and all spans."""
     found = private_spans(_table(spark, source, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select(
-        F.col("id").alias("doc_id"), *counts,
+        F.col("id").alias("doc_id"), *_counts("known", {name: kind for kind, name in enumerate(KINDS)}),
         F.sha2(spans_text(F.col("known")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
     )
 
@@ -107,9 +113,7 @@ def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
     documents, ledger = _table(spark, source, "documents").select("doc_id", "text"), job_folder(spark, "secret_ledger", source)
     scan(documents, ledger)
     kinds = ("assign", "access", "hex")
-    found = F.transform("secrets", lambda s: s["kind"])
-    counts = [(F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     plain = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return findings(documents, ledger).select(
-        "doc_id", *counts, F.sha2(secrets_text(plain), 256).alias("base_sha256"), secrets_text(F.col("secrets")).alias("spans")
+        "doc_id", *_counts("secrets", {kind: kind for kind in kinds}), F.sha2(secrets_text(plain), 256).alias("base_sha256"), secrets_text(F.col("secrets")).alias("spans")
     )
