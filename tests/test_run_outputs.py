@@ -10,7 +10,10 @@ import math
 import pandas as pd
 
 from parcelcap import jobs
+from parcelcap.config import DEFAULT_CONFIG as CFG
+from parcelcap.plans import facts, monitoring, shifts, training
 from parcelcap.plans.run import dataset_preview, run_summary
+from parcelcap.sources.tables import load_tables
 
 from conftest import source_dir
 
@@ -52,8 +55,24 @@ def test_previews_follow_the_output_order(spark):
         sample = [json.loads(s) for s in row["sample"]]
         assert all(list(s) == list(row["columns"]) for s in sample)
     assert "fullname" not in previews.loc["daily_roster", "columns"]
-    shifts = run.training_shifts.toPandas().sort_values(["area", "date"])
+    rows = run.training_shifts.toPandas().sort_values(["area", "date"])
     got = [(s["area"], s["date"]) for s in map(json.loads, previews.loc["training_shifts", "sample"])]
-    want = [(a, str(d)) for a, d in zip(shifts["area"], shifts["date"])][:20]
+    want = [(a, str(d)) for a, d in zip(rows["area"], rows["date"])][:20]
     assert [a for a, _ in got] == [a for a, _ in want]
     assert got == sorted(got)
+
+
+def test_funnel_counts_equal_each_step_on_its_own(spark):
+    tables = load_tables(spark, source_dir("sf0.01"))
+    groups = shifts.shift_durations(tables, CFG)
+    single = shifts.single_area_shifts(groups)
+    kept = shifts.training_shifts(tables, CFG)
+    totals = training.area_day_totals(kept)
+    cascade = training.outlier_cascade(training.busy_area_days(totals, CFG), CFG)
+    steps = {
+        "facts": facts.delivery_facts(tables), "item_filters": facts.training_items(tables, CFG), "shift_groups": groups,
+        "single_area": single, "training_shifts": kept, "unrepeated": training.unrepeated_courier_days(kept), "area_days": totals,
+        "volume_floor": training.busy_area_days(totals, CFG), "rate_iqr": cascade, "training_set": cascade.where("passes_kept = 2"),
+    }
+    got = {r.stage: r.row_count for r in monitoring.training_funnel_counts(tables, CFG).collect()}
+    assert got == {stage: df.count() for stage, df in steps.items()}
