@@ -28,6 +28,7 @@ from parcelcap.sources import validation
 from parcelcap.sources.published import publish
 from parcelcap.sources.report import write_report
 from parcelcap.sources.tables import Tables, load_tables, table_path
+from parcelcap.streaming import alerts
 from parcelcap.streaming import timetable as streaming
 
 Config = RunConfig
@@ -534,3 +535,10 @@ def shift_durations_stream(spark: SparkSession, source: str, config: Config = DE
     """Shift group totals kept current from the arriving timetable."""
     stream, kept, checkpoint = _arriving(spark, source)
     return streaming.shift_durations_stream(stream, load_tables(spark, source), config, kept, checkpoint)
+
+
+def late_finish_alerts(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Couriers who won't finish by midnight at their area's pace, from the arriving timetable."""
+    stream, kept, checkpoint = _arriving(spark, source)
+    rates = checkpointed(daily(spark, source, config).area_rates)
+    return alerts.late_finish_alerts(stream, load_tables(spark, source), rates, config, kept, checkpoint)
