@@ -20,6 +20,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -193,8 +194,15 @@ def decode_texts(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id")
     """(identifier, ids, text) of token ids; null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = pa.array(byte_pairs(tokenizer).spelling, pa.large_binary())
         for batch in pieces(batches, 4 << 20):
-            texts = [byte_pairs(tokenizer).decode(ids.as_py() or []) for ids in batch.column(1)]
+            # The bytes of all tokens stand in one buffer, in which each document is one stretch.
+            lengths = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            found = spelling.take(batch.column(1).flatten())
+            _, places, data = found.buffers()
+            places = np.frombuffer(places, np.int64, len(found) + 1)[np.append(0, np.cumsum(lengths))] if len(found) else np.zeros(len(lengths) + 1, np.int64)
+            data = memoryview(data) if data else b""
+            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(places.tolist(), places[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_column, "ids", "text"])
 
     given = encoded.select(encoded[id_column], "ids")
