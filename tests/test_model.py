@@ -7,9 +7,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelcap import jobs
-from parcelcap.config import DEFAULT_CONFIG
+from parcelcap.config import DEFAULT_CONFIG, BoostingParams
 from parcelcap.ml import duration_model as DM
 from parcelcap.ml.duration_model import EmptyTrainingSetError, patience_stop
 
@@ -84,3 +85,25 @@ def test_empty_training_set_fails_clearly(spark):
     run = jobs.DailyRun(t, DEFAULT_CONFIG)
     with pytest.raises(EmptyTrainingSetError):
         run.fitted
+
+
+def test_boosting_goes_on_from_the_trees_at_hand(spark, monkeypatch):
+    rows = spark.range(300).selectExpr(
+        "id % 5 = 0 as holdout", "double(id % 11) as area_code", "double(id % 7) as day_code", "double(50 + id * 37 % 101) as deliveries"
+    ).withColumn("label", F.expr("deliveries * (60 + 9 * area_code) + 500 * day_code"))
+    rows = DM.assemble(rows).cache()
+    train, holdout = rows.where("not holdout"), rows.where("holdout")
+    params = BoostingParams(step_size=0.3, chunk_rounds=3, max_rounds=25, patience=4)
+    whole = DM._boosting(params, 25).fit(train)
+    fitted, start = [], DM._boosting
+    monkeypatch.setattr(DM, "_boosting", lambda p, rounds: fitted.append(rounds) or start(p, rounds))
+
+    model, rmse, best = DM.fit_boosted(train, holdout, params)
+
+    assert fitted == [3]
+    assert len(rmse) == min(25, best + 4) > 3
+    errors = whole.evaluateEachIteration(holdout, "squared")
+    assert rmse == pytest.approx([e**0.5 for e in errors[: len(rmse)]], rel=1e-9)
+    assert model.getNumTrees == best
+    last = model.transform(holdout).selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()[0]
+    assert last == pytest.approx(min(rmse), rel=1e-9)
