@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from parcelcap.sources.tables import Tables, column_counts
 from parcelcap.sources.relational import bounds_query, part_conditions, part_starts, stretches_query
 
 KEYS = {
@@ -38,3 +39,14 @@ def test_parts_are_even_and_hold_every_row_once(name):
     # Rows that arrive while the parts are read still belong to exactly one.
     con.execute(f"INSERT INTO t VALUES ({low - 10}), ({high + 10})")
     assert sum(con.execute(f"SELECT count(*) FROM t WHERE {c}").fetchall()[0][0] for c in conditions) == rows + 4
+
+
+def test_columns_are_counted_one_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "A "), (2, None), (None, "a")], "id BIGINT, code STRING")
+    counts = column_counts(Tables.from_frames({"some": rows, "none": rows.limit(0)}))
+    assert sorted(map(tuple, counts.collect())) == [
+        ("none", "code", "string", 0, 0, 0), ("none", "id", "bigint", 0, 0, 0),
+        ("some", "code", "string", 4, 3, 2), ("some", "id", "bigint", 4, 3, 2),
+    ]
+    # No row is repeated for each of its columns.
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
