@@ -47,6 +47,13 @@ class Runs:
     def clock(self) -> dt.timedelta:
         return self.config.as_of - dt.datetime.combine(self.config.as_of.date(), dt.time())
 
+    @property
+    def marked_tables(self) -> Tables:
+        """The tables with marks in place of the items' texts: only whether a text is set counts,
+        and the joins needn't move it."""
+        marks = {name: F.when(F.col(name).isNotNull(), True) for name in ("uuid", "tracking_number")}
+        return self.tables.replacing("shipping_item", self.tables["shipping_item"].withColumns(marks))
+
     def seeing(self, time: str) -> Column:
         """Date of the first run at or after a stored time."""
         return F.date_add(F.to_date(F.col(time) - F.lit(self.clock + dt.timedelta(microseconds=1))), 1)
@@ -64,8 +71,9 @@ class Runs:
         # greatest and least leave nulls out, such as the time of a failure that never was.
         start = F.greatest(date, F.lit(self.first), *map(self.seeing, (FX.CREATED, FX.DEPARTURE, FX.COMPLETION)))
         end = F.least(F.date_add(date, config.lookback_days), F.lit(self.last), F.date_sub(self.seeing(FX.INCOMPLETE), 1))
-        items = FX.sectored_items(self.tables, config, rule)
-        return items.select("*", date.alias("date"), start.alias("seen_from"), end.alias("seen_to")).where("seen_from <= seen_to")
+        # Dated before the join, so that it moves no times that are only needed for the range.
+        dated = self.tables["item_timetable"].select("*", date.alias("date"), start.alias("seen_from"), end.alias("seen_to"))
+        return FX.sectored_items(self.marked_tables.replacing("item_timetable", dated), config, rule & F.expr("seen_from <= seen_to"))
 
     def _versions(self, bags: DataFrame) -> DataFrame:
         """``bags`` with their courier, each split where its courier day changed."""
@@ -138,12 +146,13 @@ class Runs:
             F.to_date(created + F.lit(window - self.clock)), F.date_sub(self.seeing(FX.COMPLETION), 1), F.lit(self.last)
         )
         open_rows = self.tables["item_timetable"].filter((created >= FX.ntz(begin - window)) & (created <= FX.ntz(end)))
-        timetable = FX.unique_timetable(open_rows).select(
-            F.col("shipping_item_id").alias("id"),
-            F.greatest(self.seeing(FX.CREATED), F.lit(self.first)).alias("seen_from"), last_run.alias("seen_to"),
+        # Most items are delivered before a run sees them open; these are left out before the shuffle.
+        seen = open_rows.select(
+            "shipping_item_id", F.greatest(self.seeing(FX.CREATED), F.lit(self.first)).alias("seen_from"), last_run.alias("seen_to")
         ).where("seen_from <= seen_to")
+        timetable = FX.unique_timetable(seen).withColumnRenamed("shipping_item_id", "id")
         orders = self.tables["shop_order"].select("id", "shop_id", X.json_text("metadata", "delivery_date").alias("delivery_date"))
-        items = self.each(demand.external_items(self.tables, timetable, orders, config))
+        items = self.each(demand.external_items(self.marked_tables, timetable, orders, config))
         deferred = F.col("delivery_date").eqNullSafe(X.date_key(F.date_add("run_date", 1)))
         return (
             items.where(~deferred).withColumn("area", X.area_of("code")).where("area is not null")

@@ -81,3 +81,15 @@ def test_loads_are_judged_by_the_capacity_of_their_day(spark):
     reports = spark.createDataFrame([(dt.date(2024, 5, 20), "A", 2), (dt.date(2024, 5, 21), "A", 9)], "run_date date, area string, max_shipping long")
     got = {tuple(row) for row in overload_lateness(reports, tables, RunConfig()).collect()}
     assert got == {("A", True, 1, 3, 1, 1 / 3), ("A", False, 1, 1, 1, 1.0)}
+
+
+def test_joins_move_no_times_that_only_date_an_item(spark):
+    runs = Runs(load_tables(spark, source_dir("sf0.001")), RunConfig(), dt.date(2024, 5, 1), dt.date(2024, 6, 3))
+    unneeded = [
+        (runs.area_day_totals(), ("timestamp_created", "timestamp_delivery_incomplete")),
+        (runs.backlog_volumes(), ("timestamp_created", "timestamp_delivery_complete")),
+    ]
+    for result, times in unneeded:
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Aggregate [shipping_item_id" in line]
+        assert moved and not any(time in line for time in times for line in moved)
